@@ -1,0 +1,54 @@
+"""Versioned table folders with all-or-nothing versions.
+
+Each version of a table is a folder ``<root>/<name>/v=<number>`` written by
+one Spark job; Spark's commit protocol writes ``_SUCCESS`` only when every
+task has committed, so a version without it is ignored. A job that writes
+version ``n`` again (a rerun, or a streaming batch replayed after a
+restart) overwrites it with the same content, which makes such writes
+idempotent.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources import fs
+
+
+class VersionedTable:
+    """A folder of versioned Parquet tables."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def path(self, name: str, version: int | None = None) -> str:
+        base = os.path.join(self.root, name)
+        return base if version is None else os.path.join(base, f"v={version:010d}")
+
+    def exists(self, name: str) -> bool:
+        return fs.exists(self.spark, os.path.join(self.path(name), "_SUCCESS"))
+
+    def versions(self, name: str) -> list[int]:
+        out = []
+        for entry in fs.list_names(self.spark, self.path(name)):
+            if entry.startswith("v=") and fs.exists(
+                    self.spark, os.path.join(self.path(name), entry, "_SUCCESS")):
+                out.append(int(entry[2:]))
+        return sorted(out)
+
+    def latest(self, name: str, before: int | None = None) -> str | None:
+        """Path of the newest complete version (older than ``before`` when given)."""
+        vs = [v for v in self.versions(name) if before is None or v < before]
+        return self.path(name, vs[-1]) if vs else None
+
+    def commit(self, name: str, df: DataFrame, version: int | None = None) -> str:
+        """Write ``df`` as a version (the next one by default) and return its path."""
+        if version is None:
+            vs = self.versions(name)
+            version = vs[-1] + 1 if vs else 0
+        out = self.path(name, version)
+        df.write.mode("overwrite").parquet(out)
+        return out
