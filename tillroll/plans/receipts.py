@@ -10,6 +10,8 @@ day (``ingest_receipts_by_scan_day``).
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tillroll.functions import has_any
 from tillroll.operators import pick_per_key
 from tillroll.plans.base import Tables, with_keys
 from tillroll.session import checkpoint_root
-from tillroll.sources import write_report
+from tillroll.sources import fs, write_report
 
 LOADED_COLUMNS = ["receipt_id", "user_id", "store_name", "store_address", "store_number",
                   "store_phone", "receipt_total", "purchase_time", "receipt_scanned_at",
@@ -113,6 +115,90 @@ def late_upload_summary(receipts: DataFrame) -> DataFrame:
         (F.max("_delay") / F.lit(float(MICROS_PER_HOUR))).alias("max_delay_hours"))
 
 
+def approx_distinct_receipts_by_day(receipts: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Uploads and approximate distinct receipt ids per purchase day, all time.
+
+    HyperLogLog++ sketches (relative standard deviation ``rsd``) are merged
+    map-side, so the per-day cost stays bounded however many uploads a day has.
+    """
+    rows = with_keys(receipts).where(F.col("purchase_time").isNotNull())
+    return rows.groupBy(F.to_date("purchase_time").alias("purchase_date")).agg(
+        F.count(F.lit(1)).alias("uploads"),
+        F.approx_count_distinct("receipt_id", rsd).alias("receipts_approx"))
+
+
+INGESTED_COLUMNS = ["scan_day", "receipt_id", "store_id", "store_name", "receipt_total",
+                    "purchase_time", "receipt_scanned_at", "consumer_user_agent", "user_id"]
+
+
+def scan_day_rows(receipts: DataFrame) -> DataFrame:
+    """Typed receipts with their UTC upload day, in the ingested table's layout."""
+    return with_keys(receipts).select(F.to_date("receipt_scanned_at").alias("scan_day"),
+                                      *INGESTED_COLUMNS[1:])
+
+
+def _day_chunks(days, chunk_days):
+    """Consecutive runs of at most ``chunk_days`` days from a sorted day list."""
+    chunk = []
+    for d in days:
+        if chunk and ((d - chunk[0]).days >= chunk_days):
+            yield chunk
+            chunk = []
+        chunk.append(d)
+    if chunk:
+        yield chunk
+
+
+def _loaded_days(spark, table_path: str) -> list[tuple[datetime.date, datetime.date]]:
+    """Day ranges recorded as fully written, from markers named ``<first>_<last>``."""
+    ranges = []
+    for name in fs.list_names(spark, f"{table_path}/_loaded"):
+        first, _, last = name.partition("_")
+        ranges.append((datetime.date.fromisoformat(first), datetime.date.fromisoformat(last)))
+    return ranges
+
+
+def ingest_receipts_by_scan_day(spark, receipts: DataFrame, table_path: str, days=None,
+                                chunk_days: int = 92) -> str:
+    """Load uploads into a Parquet table partitioned by ``scan_day``.
+
+    Days are loaded oldest first in chunks spanning up to ``chunk_days``
+    days; each chunk is one Spark job that overwrites only its own day
+    partitions (dynamic partition overwrite), after which one marker naming
+    the chunk's first and last day is written to ``<table>/_loaded``. A
+    restarted load skips days inside marked ranges and resumes at the first
+    day not fully written. Passing ``days`` reloads exactly those days,
+    replacing their rows and nothing else, so the final table is the same
+    however often days are reloaded.
+
+    The list of upload days (one small row per day) is the only thing read
+    back to the driver.
+    """
+    rows = scan_day_rows(receipts)
+    if days is None:
+        all_days = [r[0] for r in rows.select("scan_day").distinct().orderBy("scan_day").collect()]
+        done = _loaded_days(spark, table_path)
+        todo = [d for d in all_days if not any(a <= d <= b for a, b in done)]
+    else:
+        todo = sorted(days)
+    for chunk in _day_chunks(todo, chunk_days):
+        start = datetime.datetime.combine(chunk[0], datetime.time())
+        end = datetime.datetime.combine(chunk[-1], datetime.time()) + datetime.timedelta(days=1)
+        part = rows.where((F.col("receipt_scanned_at") >= F.lit(start))
+                          & (F.col("receipt_scanned_at") < F.lit(end))
+                          & F.col("scan_day").isin(*chunk))
+        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("scan_day").parquet(table_path))
+        if days is None:
+            fs.touch(spark, f"{table_path}/_loaded/{chunk[0].isoformat()}_{chunk[-1].isoformat()}")
+    return table_path
+
+
+def read_ingested(spark, table_path: str) -> DataFrame:
+    """The ingested table with ``scan_day`` as its first column."""
+    return spark.read.parquet(table_path).select(*INGESTED_COLUMNS)
+
+
 # Jobs over a folder of raw tables ------------------------------------------------
 
 def load_receipts_job(spark, tables_dir: str) -> DataFrame:
@@ -135,6 +221,20 @@ def duplicate_receipt_ids_job(spark, tables_dir: str) -> DataFrame:
     return duplicate_receipt_ids(Tables(spark, tables_dir).receipts())
 
 
+def approx_distinct_receipts_by_day_job(spark, tables_dir: str) -> DataFrame:
+    """Uploads and approximate distinct receipts per purchase day."""
+    return approx_distinct_receipts_by_day(Tables(spark, tables_dir).receipts())
+
+
+def ingest_receipts_by_scan_day_job(spark, tables_dir: str) -> DataFrame:
+    """Land all uploads in a table partitioned by upload day and read it back."""
+    from tillroll.session import work_dir
+
+    path = ingest_receipts_by_scan_day(spark, Tables(spark, tables_dir).receipts(),
+                                       work_dir(spark, "receipts_by_scan_day"))
+    return read_ingested(spark, path)
+
+
 def latest_receipts_job(spark, tables_dir: str) -> DataFrame:
     """The latest upload of every receipt id."""
     return latest_receipts(Tables(spark, tables_dir).receipts())

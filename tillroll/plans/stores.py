@@ -268,6 +268,24 @@ def approx_distinct_users_by_store_month(receipts: DataFrame, rsd: float = 0.01)
                  F.approx_count_distinct("user_id", rsd).alias("users_approx")))
 
 
+SAMPLE_COLUMNS = ["receipt_id", "store_id", "store_name", "receipt_total", "receipt_purchase_date",
+                  "receipt_scanned_at", "user_id"]
+
+
+def sample_receipts_by_store(receipts: DataFrame, fraction: float = 0.01,
+                             seed: int = 20240101) -> DataFrame:
+    """A repeatable Bernoulli sample of identifiable receipts for manual audit.
+
+    Every row, repeats included, is kept independently with probability
+    ``fraction``; with one fraction for all stores each store's sample is a
+    binomial draw from its own rows, so the sample is stratified by store
+    without a per-store fraction table. The seeded sampler gives the same
+    rows on every run over the same input files.
+    """
+    keyed = with_keys(receipts).where(F.col("store_id").isNotNull()).select(*SAMPLE_COLUMNS)
+    return keyed.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
 # Jobs over a folder of raw tables ------------------------------------------------
 
 def store_daily_totals_job(spark, tables_dir: str) -> DataFrame:
@@ -344,3 +362,8 @@ def repeat_consumers_by_store_job(spark, tables_dir: str) -> DataFrame:
 def approx_distinct_users_by_store_month_job(spark, tables_dir: str) -> DataFrame:
     """Approximate distinct consumers per store and month."""
     return approx_distinct_users_by_store_month(Tables(spark, tables_dir).receipts())
+
+
+def sample_receipts_by_store_job(spark, tables_dir: str) -> DataFrame:
+    """One-percent repeatable sample of identifiable receipts."""
+    return sample_receipts_by_store(Tables(spark, tables_dir).receipts())

@@ -11,7 +11,9 @@ def write_report(df: DataFrame, path: str, fmt: str = "json", mode: str = "error
     """Write a report folder and return its path.
 
     ``json`` writes JSON Lines (NULL fields are omitted), ``csv`` writes CSV
-    without a header, and any other format name writes Parquet. By default
+    without a header, and any other format name writes Parquet. CSV values
+    keep their leading and trailing spaces (store keys differ by them), an
+    empty string is written as ``""`` and NULL as an empty field. By default
     an existing folder is an error, so a report is never silently replaced.
     Tasks write their own part files; nothing is collected to the driver.
     """
@@ -19,7 +21,8 @@ def write_report(df: DataFrame, path: str, fmt: str = "json", mode: str = "error
     if fmt == "json":
         writer.json(path)
     elif fmt == "csv":
-        writer.csv(path)
+        (writer.option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false").csv(path))
     else:
         writer.parquet(path)
     return path
