@@ -66,3 +66,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_to_workers(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Jobs that run pandas functions on executors call this first. The
+    package is zipped once per Spark context into the shared checkpoint
+    folder and added with ``addPyFile``, so it works whether or not the
+    package is installed on the executors.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tillroll_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "tillroll"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tillroll")
+    sc.addPyFile(archive)
+    sc._tillroll_shipped = True
