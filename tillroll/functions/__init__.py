@@ -7,6 +7,7 @@ from tillroll.functions.columns import (
     has_any,
     leaf_category,
     lookback_start,
+    lookback_start_text,
     month_start,
     purchase_time,
     store_key,
@@ -20,6 +21,7 @@ __all__ = [
     "has_any",
     "leaf_category",
     "lookback_start",
+    "lookback_start_text",
     "month_start",
     "purchase_time",
     "store_key",

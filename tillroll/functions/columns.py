@@ -7,6 +7,9 @@ per row.
 
 from __future__ import annotations
 
+import calendar
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -116,3 +119,20 @@ def lookback_start(as_of: str | None = None, num_months: int = 12) -> Column:
     number of months moves the start into the future.
     """
     return timestamp_literal(as_of) - F.make_ym_interval(F.lit(0), F.lit(int(num_months)))
+
+
+def lookback_start_text(as_of: str, num_months: int = 12) -> str:
+    """``lookback_start`` computed on the driver, as purchase text.
+
+    Strictly formatted purchase texts have fixed-width digits, so their
+    text order is their time order: ``text >= lookback_start_text(...)``
+    holds for every row inside the window. Used as an extra, looser filter
+    on the raw column it lets Parquet skip row groups by their min/max
+    statistics, which the parsed timestamp cannot.
+    """
+    at = datetime.datetime.fromisoformat(as_of)
+    years, month0 = divmod(at.month - 1 - int(num_months), 12)
+    year, month = at.year + years, month0 + 1
+    day = min(at.day, calendar.monthrange(year, month)[1])
+    start = at.replace(year=year, month=month, day=day)
+    return start.strftime("%Y-%m-%d %H:%M:%S.") + f"{start.microsecond // 1000:03d}"

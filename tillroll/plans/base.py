@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import has_any, lookback_start, purchase_time, store_key
+from tillroll.functions import (
+    has_any,
+    lookback_start,
+    lookback_start_text,
+    purchase_time,
+    store_key,
+)
 from tillroll.sources import read_changes, read_items, read_receipts, table_path
 
 # Reporting date of the report jobs when none is given: the close of 2026,
@@ -44,6 +50,21 @@ def cutoff(as_of: str | None = DEFAULT_AS_OF, num_months: int = DEFAULT_MONTHS)
     return lookback_start(as_of, num_months)
 
 
+def in_window(as_of: str | None = DEFAULT_AS_OF, num_months: int = DEFAULT_MONTHS,
+              inclusive: bool = True) -> Column:
+    """Purchase time at (or, when not ``inclusive``, after) the window start; no upper bound.
+
+    With a fixed ``as_of`` the raw purchase text is also compared with the
+    start as text, a condition every row in the window meets, so the scan
+    can skip Parquet row groups that end before the window.
+    """
+    start = cutoff(as_of, num_months)
+    exact = (F.col("purchase_time") >= start) if inclusive else (F.col("purchase_time") > start)
+    if as_of is None:
+        return exact
+    return (F.col("receipt_purchase_date") >= F.lit(lookback_start_text(as_of, num_months))) & exact
+
+
 def identified(df: DataFrame) -> Column:
     """Receipt carries any store identifier (address, number or phone)."""
     return has_any("store_address", "store_number", "store_phone")
@@ -59,8 +80,7 @@ def eligible_since(receipts: DataFrame, as_of: str | None = DEFAULT_AS_OF,
                    num_months: int = DEFAULT_MONTHS) -> DataFrame:
     """Receipts with a store key bought at or after the window start (no upper bound)."""
     return (with_keys(receipts)
-            .where(F.col("store_id").isNotNull()
-                   & (F.col("purchase_time") >= cutoff(as_of, num_months))))
+            .where(F.col("store_id").isNotNull() & in_window(as_of, num_months)))
 
 
 def money(c: str | Column) -> Column:

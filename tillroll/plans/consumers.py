@@ -9,7 +9,7 @@ from tillroll.plans.base import (
     DEFAULT_AS_OF,
     DEFAULT_MONTHS,
     Tables,
-    cutoff,
+    in_window,
     money,
     with_keys,
 )
@@ -33,7 +33,7 @@ def consumer_spend_summary(receipts: DataFrame) -> DataFrame:
 def purchases_by_weekday_hour(receipts: DataFrame, as_of: str | None = DEFAULT_AS_OF,
                               num_months: int = DEFAULT_MONTHS) -> DataFrame:
     """Receipts and spend by weekday (1 = Monday) and hour of purchase in the window."""
-    rows = with_keys(receipts).where(F.col("purchase_time") >= cutoff(as_of, num_months))
+    rows = with_keys(receipts).where(in_window(as_of, num_months))
     return rows.groupBy((F.weekday("purchase_time") + 1).alias("weekday"),
                         F.hour("purchase_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("receipts"),

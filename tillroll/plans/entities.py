@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.components import connected_components
 from tillroll.operators import top_rows
 from tillroll.session import checkpoint_root
-from tillroll.plans.base import DEFAULT_AS_OF, DEFAULT_MONTHS, Tables, cutoff, money, with_keys
+from tillroll.plans.base import DEFAULT_AS_OF, DEFAULT_MONTHS, Tables, in_window, money, with_keys
 
 ID_KINDS = (("address", "store_address"), ("number", "store_number"), ("phone", "store_phone"))
 
@@ -71,7 +71,7 @@ def store_daily_totals_resolved(receipts: DataFrame, as_of: str | None = DEFAULT
     entities = store_entities(store_identifier_graph(receipts))
     first_node = F.coalesce(*[_node(kind, c) for kind, c in ID_KINDS])
     rows = (with_keys(receipts)
-            .where(first_node.isNotNull() & (F.col("purchase_time") >= cutoff(as_of, num_months)))
+            .where(first_node.isNotNull() & in_window(as_of, num_months))
             .select(first_node.alias("node"), "receipt_total", "purchase_time")
             .join(entities, "node"))
     totals = rows.groupBy("entity").agg(money("receipt_total").alias("total"))

@@ -17,7 +17,7 @@ from tillroll.plans.base import (
     DEFAULT_AS_OF,
     DEFAULT_MONTHS,
     Tables,
-    cutoff,
+    in_window,
     with_keys,
 )
 
@@ -123,7 +123,7 @@ def top_categories_per_store(receipts: DataFrame, items: DataFrame,
                              num_months: int = DEFAULT_MONTHS, k: int = 3) -> DataFrame:
     """The ``k`` most frequent leaves per store over the window, ties kept."""
     heads = (_store_heads(receipts)
-             .where(F.col("purchase_time") >= cutoff(as_of, num_months))
+             .where(in_window(as_of, num_months))
              .groupBy("receipt_id", "store_id").agg(F.count(F.lit(1)).alias("copies")))
     counts = (heads.join(_leaf_lines(items), "receipt_id")
               .groupBy("store_id", "last_elm").agg(F.sum("copies").alias("count")))

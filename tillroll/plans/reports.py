@@ -25,7 +25,7 @@ from tillroll.operators import rank_within, top_rows
 from tillroll.plans.base import (
     DEFAULT_AS_OF,
     DEFAULT_MONTHS,
-    cutoff,
+    in_window,
     eligible_since,
     money,
     with_keys,
@@ -107,9 +107,8 @@ def category_popularity_by_store(receipts: DataFrame, items: DataFrame,
     """
     keep = (has_any("store_address", "store_number", "store_phone") if keep_number_only
             else has_any("store_address", "store_phone"))
-    start = cutoff(as_of, num_months)
     heads = (with_keys(receipts.where(keep))
-             .where(F.col("purchase_time") >= start)
+             .where(in_window(as_of, num_months))
              .groupBy("receipt_id", "store_id",
                       F.to_date("purchase_time").alias("purchase_date"))
              .agg(F.count(F.lit(1)).alias("copies")))
@@ -129,7 +128,7 @@ def device_events(receipts: DataFrame, as_of: str | None = DEFAULT_AS_OF,
                   num_months: int = DEFAULT_MONTHS) -> DataFrame:
     """Distinct (purchase time, raw user agent) pairs strictly after the window start."""
     return (with_keys(receipts)
-            .where(F.col("purchase_time") > cutoff(as_of, num_months))
+            .where(in_window(as_of, num_months, inclusive=False))
             .select("purchase_time", "consumer_user_agent")
             .distinct())
 

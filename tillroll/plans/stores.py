@@ -17,7 +17,7 @@ from tillroll.plans.base import (
     DEFAULT_AS_OF,
     DEFAULT_MONTHS,
     Tables,
-    cutoff,
+    in_window,
     dated_stores,
     eligible_since,
     money,
@@ -80,7 +80,7 @@ def revenue_by_state_rollup(receipts: DataFrame, as_of: str | None = DEFAULT_AS_
     their own); ``grouping_id`` separates a NULL city from a subtotal row.
     """
     rows = (with_keys(receipts)
-            .where(F.col("purchase_time") >= cutoff(as_of, num_months)))
+            .where(in_window(as_of, num_months)))
     rolled = rows.rollup("store_state", "store_city").agg(
         money("receipt_total").alias("revenue"), F.count(F.lit(1)).alias("receipts"),
         F.grouping_id().alias("_gid"))
