@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint_root
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    Persisting first lets the checkpoint write reuse the rows of the job
+    that computes them instead of running the plan a second time.
+    """
+    df = df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    return out
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                          max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -25,26 +37,30 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     Raises if the labels have not settled after ``max_rounds`` rounds.
     """
     checkpoint_root(edges.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint())
+    both = _materialize(
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .where(F.col("src") != F.col("dst")).distinct())
     all_nodes = both.select(F.col("src").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = all_nodes.distinct().select("node", F.col("node").alias("component")).checkpoint()
+    labels = _materialize(all_nodes.distinct().select("node", F.col("node").alias("component")))
     for _ in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "component"))
-        lowest = (labels.unionByName(offered).groupBy("node")
-                  .agg(F.min("component").alias("component")).checkpoint())
+                   .select(F.col("dst").alias("node"), "component",
+                           F.lit(None).cast("string").alias("_old")))
+        # Every node has exactly one row from ``labels``, which carries its current label.
+        lowest = (labels.select("node", "component", F.col("component").alias("_old"))
+                  .unionByName(offered).groupBy("node")
+                  .agg(F.min("component").alias("component"), F.max("_old").alias("_old"))
+                  .persist())
         hop = lowest.select(F.col("node").alias("_via"), F.col("component").alias("_hop"))
-        jumped = (lowest.join(hop, F.col("component") == F.col("_via"), "left")
-                  .select("node", F.least("component", F.coalesce("_hop", "component"))
-                          .alias("component"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("component", "_old"), "node")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        jumped = _materialize(
+            lowest.join(hop, F.col("component") == F.col("_via"), "left")
+            .select("node", F.least("component", F.coalesce("_hop", "component")).alias("component"),
+                    "_old"))
+        lowest.unpersist()
+        labels = jumped.select("node", "component")
+        if jumped.where(F.col("component") != F.col("_old")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
