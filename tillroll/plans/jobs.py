@@ -54,13 +54,40 @@ def run_report(spark: SparkSession, tables_dir: str, output_dir: str,
     return write_report(df, os.path.join(output_dir, report), output_format)
 
 
+def read_report(spark: SparkSession, path: str, schema, output_format: str = "json") -> DataFrame:
+    """Read a written report folder back with the report's schema.
+
+    CSV folders have no header and JSON omits NULL fields, so the schema is
+    always given; an unused null marker keeps empty strings apart from NULL
+    in CSV.
+    """
+    if output_format == "json":
+        return spark.read.schema(schema).json(path)
+    if output_format == "csv":
+        return (spark.read.schema(schema).option("ignoreLeadingWhiteSpace", "false")
+                .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return spark.read.parquet(path)
+
+
 def run_report_job(spark: SparkSession, tables_dir: str,
                    report: str = "total_purchase_by_store",
                    output_format: str = "json") -> DataFrame:
     """Run the default report job into a fresh folder and read the result back."""
     out = run_report(spark, tables_dir, work_dir(spark, "reports"), report, output_format)
-    fmt = "json" if output_format == "json" else ("csv" if output_format == "csv" else "parquet")
-    reader = spark.read
-    if fmt == "json":
-        return reader.schema(build_report(Tables(spark, tables_dir), report).schema).json(out)
-    return reader.format(fmt).load(out)
+    schema = build_report(Tables(spark, tables_dir), report).schema
+    return read_report(spark, out, schema, output_format)
+
+
+def sink_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily spend report written as JSON Lines and read back."""
+    return run_report_job(spark, tables_dir, output_format="json")
+
+
+def sink_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily spend report written as header-less CSV and read back."""
+    return run_report_job(spark, tables_dir, output_format="csv")
+
+
+def sink_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily spend report written as Parquet and read back."""
+    return run_report_job(spark, tables_dir, output_format="parquet")
