@@ -82,6 +82,37 @@ def near_duplicate_uploads(receipts: DataFrame, max_minutes: int = 10) -> DataFr
                        F.col("_m.seconds_apart").alias("seconds_apart"))
 
 
+def consumer_cohort_retention(receipts: DataFrame) -> DataFrame:
+    """Monthly cohorts of consumers by first purchase month, and how many come back.
+
+    Over the latest upload of each receipt with a consumer and a readable
+    purchase time: a consumer's cohort is the month of their first
+    purchase; for every later month offset with purchases, ``active_users``
+    counts the cohort's consumers buying in that month, and ``retention``
+    divides it by the cohort size. Distinct (consumer, month) pairs are
+    built first, so a consumer with very many receipts is one row a month.
+    """
+    months = (with_keys(latest_receipts(receipts))
+              .where(F.col("user_id").isNotNull() & F.col("purchase_time").isNotNull())
+              .select("user_id", F.trunc(F.to_date("purchase_time"), "month").alias("month"))
+              .distinct())
+    first = months.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    active = months.join(first, "user_id").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "user_id")
+    per_offset = active.groupBy("cohort_month", "months_since").agg(
+        F.count(F.lit(1)).alias("active_users"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return per_offset.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "active_users",
+        (F.col("active_users") / F.col("cohort_size")).cast("double").alias("retention"))
+
+
+def consumer_cohort_retention_job(spark, tables_dir: str) -> DataFrame:
+    """Monthly consumer cohorts and their retention."""
+    return consumer_cohort_retention(Tables(spark, tables_dir).receipts())
+
+
 def consumer_spend_summary_job(spark, tables_dir: str) -> DataFrame:
     """Per-consumer spend summary from deduplicated receipts."""
     return consumer_spend_summary(Tables(spark, tables_dir).receipts())

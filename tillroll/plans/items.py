@@ -81,6 +81,32 @@ def category_pair_counts(items: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("receipts")))
 
 
+def category_pair_lift(items: DataFrame, min_receipts: int = 5) -> DataFrame:
+    """Association rules between leaf categories bought together.
+
+    For every pair of leaves on at least ``min_receipts`` receipts:
+    ``support`` is the share of receipts with any categorised line holding
+    both, ``confidence_a_b`` the share of receipts with ``leaf_a`` that also
+    hold ``leaf_b`` (and the reverse), and ``lift`` how much more often the
+    pair occurs than if the two leaves were independent.
+    """
+    leaves = (items.where(F.col("rewards_receipt_id").isNotNull() & F.col("category").isNotNull())
+              .select("rewards_receipt_id", leaf_category("category").alias("leaf")).distinct())
+    per_leaf = leaves.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
+    baskets = leaves.select("rewards_receipt_id").distinct().count()
+    pairs = category_pair_counts(items).where(F.col("receipts") >= min_receipts)
+    a = per_leaf.select(F.col("leaf").alias("leaf_a"), F.col("n").alias("n_a"))
+    b = per_leaf.select(F.col("leaf").alias("leaf_b"), F.col("n").alias("n_b"))
+    joined = pairs.join(a, "leaf_a").join(b, "leaf_b")
+    total = F.lit(float(baskets))
+    return joined.select(
+        "leaf_a", "leaf_b", "receipts",
+        (F.col("receipts") / total).alias("support"),
+        (F.col("receipts") / F.col("n_a")).cast("double").alias("confidence_a_b"),
+        (F.col("receipts") / F.col("n_b")).cast("double").alias("confidence_b_a"),
+        (F.col("receipts") * total / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
 def leaf_category_variants(items: DataFrame) -> DataFrame:
     """Leaves sharing a trimmed, lower-cased form with at least one other leaf."""
     leaves = (items.where(F.col("category").isNotNull())
@@ -154,6 +180,11 @@ def category_pair_counts_job(spark, tables_dir: str) -> DataFrame:
     return category_pair_counts(Tables(spark, tables_dir).items())
 
 
+def category_pair_lift_job(spark, tables_dir: str) -> DataFrame:
+    """Support, confidence and lift of leaf pairs bought together."""
+    return category_pair_lift(Tables(spark, tables_dir).items())
+
+
 def leaf_category_variants_job(spark, tables_dir: str) -> DataFrame:
     """Leaves differing only in case or surrounding spaces."""
     return leaf_category_variants(Tables(spark, tables_dir).items())

@@ -210,14 +210,17 @@ def _row_key(row):
 
 def _first_upload(key, batches, state):
     """Emit the first upload of a receipt id once; later uploads are swallowed."""
-    rows = pd.concat(list(batches), ignore_index=True)
+    frames = list(batches)
     if state.exists:
         return
-    earliest = rows[rows["receipt_scanned_at"] == rows["receipt_scanned_at"].min()]
-    records = earliest.astype(object).where(earliest.notna(), None).to_records(index=False)
-    best = max((tuple(r) for r in records), key=_row_key)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        earliest = rows[rows["receipt_scanned_at"] == rows["receipt_scanned_at"].min()]
+        records = earliest.astype(object).where(earliest.notna(), None).to_records(index=False)
+        best = max((tuple(r) for r in records), key=_row_key)
+        rows = pd.DataFrame([best], columns=rows.columns)
     state.update((True,))
-    yield pd.DataFrame([best], columns=rows.columns)
+    yield rows
 
 
 def stream_dedupe_receipts(spark: SparkSession, landing_dir: str, output_dir: str,
