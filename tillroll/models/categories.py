@@ -97,10 +97,9 @@ def predict_item_category(items: DataFrame, model_path: str | None = None) -> tu
             .select("rewards_receipt_id", "item_index", "description",
                     F.col("label_text").alias("label_text_true"), "held_out"))
     scored = predict_leaves(model, targets.unionByName(held))
-    # One row per training leaf: bounded by the number of classes of the model.
     spellings = leaf_spellings(labelled.where(~F.col("held_out"))).withColumnRenamed(
         "label_text", "predicted_text")
-    named = scored.drop("label_text").join(F.broadcast(spellings), "predicted_text", "left")
+    named = scored.drop("label_text").join(spellings, "predicted_text", "left")
     out = named.select("rewards_receipt_id", "item_index", "description", "predicted_leaf",
                        "held_out", "label_text_true").checkpoint()
     accuracy = (out.where("held_out")

@@ -31,26 +31,28 @@ def store_leaf_counts(receipts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def store_mix_vectors(counts: DataFrame, min_lines: int = 20, max_leaves: int = 200) -> DataFrame:
-    """Leaf-share vectors per store over the ``max_leaves`` commonest leaves.
+    """Leaf-share vectors per store: one dimension per common leaf plus one for the rest.
 
-    Stores with fewer than ``min_lines`` categorised lines are left out as
-    too small to characterise. The leaf vocabulary is capped so vectors
-    stay small; leaves outside it still count in the store's total.
+    The ``max_leaves`` commonest leaves get a dimension each; lines of all
+    other leaves share a final "other" dimension, so every store's shares
+    add up to one and no line is left out. Stores with fewer than
+    ``min_lines`` categorised lines are left out as too small to
+    characterise.
     """
     order = [F.col("t").desc(), F.col("leaf")]
     # At most max_leaves rows, so the numbering window and the broadcast stay small.
     vocab = (counts.groupBy("leaf").agg(F.sum("lines").alias("t"))
              .orderBy(*order).limit(max_leaves)
              .select("leaf", (F.row_number().over(Window.orderBy(*order)) - 1).alias("idx")))
-    size = max_leaves
     totals = counts.groupBy("store_id").agg(F.sum("lines").alias("store_lines"))
-    shares = (counts.join(F.broadcast(vocab), "leaf")
+    shares = (counts.join(F.broadcast(vocab), "leaf", "left")
               .join(totals.where(F.col("store_lines") >= min_lines), "store_id")
-              .select("store_id", "store_lines", "idx",
-                      (F.col("lines") / F.col("store_lines")).alias("share")))
+              .groupBy("store_id", "store_lines",
+                       F.coalesce(F.col("idx"), F.lit(max_leaves)).alias("idx"))
+              .agg((F.sum("lines") / F.first("store_lines")).alias("share")))
     per_store = shares.groupBy("store_id", "store_lines").agg(
         F.map_from_entries(F.collect_list(F.struct("idx", "share"))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+    dense = F.transform(F.sequence(F.lit(0), F.lit(max_leaves)),
                         lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)))
     return per_store.select("store_id", "store_lines", array_to_vector(dense).alias("features"))
 

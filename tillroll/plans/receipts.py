@@ -159,7 +159,7 @@ def _loaded_days(spark, table_path: str) -> list[tuple[datetime.date, datetime.d
 
 
 def ingest_receipts_by_scan_day(spark, receipts: DataFrame, table_path: str, days=None,
-                                chunk_days: int = 92) -> str:
+                                chunk_days: int = 92, rows_per_file: int = 2_000_000) -> str:
     """Load uploads into a Parquet table partitioned by ``scan_day``.
 
     Days are loaded oldest first in chunks spanning up to ``chunk_days``
@@ -171,22 +171,35 @@ def ingest_receipts_by_scan_day(spark, receipts: DataFrame, table_path: str, day
     replacing their rows and nothing else, so the final table is the same
     however often days are reloaded.
 
-    The list of upload days (one small row per day) is the only thing read
-    back to the driver.
+    Rows are shuffled by (day, bucket) before writing, with one bucket per
+    ``rows_per_file`` rows of the day, so every day is written as a few
+    files of bounded size however the input files are laid out.
+
+    The row count per upload day (one small row per day) is the only thing
+    read back to the driver.
     """
     rows = scan_day_rows(receipts)
+    per_day = {r[0]: r[1] for r in rows.groupBy("scan_day").count().collect()}
     if days is None:
-        all_days = [r[0] for r in rows.select("scan_day").distinct().orderBy("scan_day").collect()]
         done = _loaded_days(spark, table_path)
-        todo = [d for d in all_days if not any(a <= d <= b for a, b in done)]
+        todo = [d for d in sorted(per_day) if not any(a <= d <= b for a, b in done)]
     else:
         todo = sorted(days)
     for chunk in _day_chunks(todo, chunk_days):
         start = datetime.datetime.combine(chunk[0], datetime.time())
         end = datetime.datetime.combine(chunk[-1], datetime.time()) + datetime.timedelta(days=1)
-        part = rows.where((F.col("receipt_scanned_at") >= F.lit(start))
-                          & (F.col("receipt_scanned_at") < F.lit(end))
-                          & F.col("scan_day").isin(*chunk))
+        # One row per day of the chunk: at most chunk_days rows.
+        files = spark.createDataFrame(
+            [(d, max(1, -(-per_day.get(d, 0) // rows_per_file))) for d in chunk],
+            "scan_day date, _files long")
+        part = (rows.where((F.col("receipt_scanned_at") >= F.lit(start))
+                           & (F.col("receipt_scanned_at") < F.lit(end))
+                           & F.col("scan_day").isin(*chunk))
+                .join(F.broadcast(files), "scan_day")
+                .withColumn("_bucket", F.pmod(F.xxhash64("receipt_id", "receipt_scanned_at"),
+                                              F.col("_files")))
+                .repartition("scan_day", "_bucket")
+                .drop("_bucket", "_files"))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("scan_day").parquet(table_path))
         if days is None:
