@@ -62,3 +62,12 @@ def test_clusters_cover_every_large_store(spark):
     rows = out.collect()
     assert len(rows) == large
     assert {r.cluster for r in rows} <= set(range(4))
+
+
+def test_mix_vectors_keep_every_line(spark):
+    t = Tables(spark, tables_dir("sf0.01"))
+    counts = clustering.store_leaf_counts(t.receipts(), t.items())
+    vectors = clustering.store_mix_vectors(counts, min_lines=20, max_leaves=10).collect()
+    assert vectors
+    assert all(abs(sum(v.features.toArray()) - 1.0) < 1e-9 for v in vectors)
+    assert all(len(v.features) == 11 for v in vectors)
