@@ -92,3 +92,16 @@ def test_change_merge_is_idempotent_and_order_free(spark, scratch_dir):
     assert normalized(rows_of(once)) == expected
     again = changes.merge_changes_into_table(spark, t.receipts(), ch, table)
     assert normalized(rows_of(again)) == expected
+
+
+def test_split_bad_receipts_keeps_every_row_once(spark, scratch_dir):
+    r = Tables(spark, tables_dir("odd")).receipts()
+    bad_path, good_path = receipts.split_bad_receipts(
+        r, os.path.join(scratch_dir, "quarantine"), os.path.join(scratch_dir, "clean"))
+    bad = spark.read.parquet(bad_path)
+    good = spark.read.parquet(good_path)
+    assert normalized(rows_of(bad)) == normalized(rows_of(receipts.quarantine_bad_receipts(r)))
+    failing = receipts.receipt_problems(r).where(F.size("problems") > 0).count()
+    assert good.count() + failing == r.count()
+    assert good.where(F.col("purchase_time").isNull() | F.col("store_id").isNull()
+                      | F.col("receipt_total").isNull()).count() == 0

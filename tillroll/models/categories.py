@@ -12,10 +12,13 @@ not by content, is held out from training to measure accuracy.
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import leaf_category
@@ -108,12 +111,19 @@ def predict_item_category(items: DataFrame, model_path: str | None = None) -> tu
     return out.drop("label_text_true"), float(accuracy or 0.0)
 
 
+def write_accuracy(spark, accuracy: float, path: str) -> None:
+    """Record the held-out accuracy as a one-row JSON table beside the model."""
+    spark.createDataFrame([(accuracy,)], "held_out_accuracy double").coalesce(1).write.json(path)
+
+
 def predict_item_category_job(spark, tables_dir: str) -> DataFrame:
     """Fill in leaf categories for lines without one; prints held-out accuracy."""
     from tillroll.session import checkpoint_root, work_dir
 
     checkpoint_root(spark)
+    model_dir = work_dir(spark, "leaf_model")
     predictions, accuracy = predict_item_category(Tables(spark, tables_dir).items(),
-                                                  work_dir(spark, "leaf_model"))
-    print(f"predict_item_category: held-out accuracy {accuracy:.3f}")
+                                                  os.path.join(model_dir, "model"))
+    write_accuracy(spark, accuracy, os.path.join(model_dir, "metrics"))
+    logging.getLogger(__name__).info("held-out accuracy %.3f", accuracy)
     return predictions

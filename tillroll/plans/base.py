@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
-    has_any,
     lookback_start,
     lookback_start_text,
     purchase_time,
@@ -65,11 +64,6 @@ def in_window(as_of: str | None = DEFAULT_AS_OF, num_months: int = DEFAULT_MONTH
     return (F.col("receipt_purchase_date") >= F.lit(lookback_start_text(as_of, num_months))) & exact
 
 
-def identified(df: DataFrame) -> Column:
-    """Receipt carries any store identifier (address, number or phone)."""
-    return has_any("store_address", "store_number", "store_phone")
-
-
 def dated_stores(receipts: DataFrame) -> DataFrame:
     """Receipts with a store key and a readable purchase time, all time."""
     return (with_keys(receipts)
