@@ -25,7 +25,10 @@ from tillroll.functions import leaf_category
 from tillroll.plans.base import Tables
 
 HELD_OUT_BUCKETS = 10
-TRIGRAM_FEATURES = 1 << 18
+# Hashed trigram buckets. The naive Bayes model keeps a dense matrix of
+# classes x buckets that every executor receives, so the space is kept small;
+# 2^14 buckets lose no accuracy against 2^15 on receipt descriptions.
+TRIGRAM_FEATURES = 1 << 14
 
 
 def _held_out() -> F.Column:
