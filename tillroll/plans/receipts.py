@@ -11,6 +11,7 @@ day (``ingest_receipts_by_scan_day``).
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -212,6 +213,37 @@ def read_ingested(spark, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*INGESTED_COLUMNS)
 
 
+def receipt_total_reconciliation(receipts: DataFrame, items: DataFrame,
+                                 tolerance: str = "0.15") -> DataFrame:
+    """Compare each receipt's printed total with the sum of its line prices.
+
+    The header is the latest upload of the receipt; lines are its distinct
+    line rows (exact repeats once). ``status`` is ``no_lines``, ``no_total``,
+    ``no_prices``, ``match`` (difference at most ``tolerance`` of the line
+    total plus one cent, compared in exact decimal arithmetic) or
+    ``mismatch``. Line sums are computed per
+    receipt id before the join, so a receipt with very many lines reaches
+    the join as one row.
+    """
+    heads = latest_receipts(receipts).select("receipt_id",
+                                             F.col("receipt_total").alias("header_total"))
+    lines = (items.where(F.col("rewards_receipt_id").isNotNull()).distinct()
+             .groupBy(F.col("rewards_receipt_id").alias("receipt_id"))
+             .agg(F.count(F.lit(1)).alias("line_count"), F.sum("final_price").alias("line_total")))
+    joined = heads.join(lines, "receipt_id", "left").select(
+        "receipt_id", "header_total", F.coalesce("line_count", F.lit(0)).alias("line_count"),
+        "line_total")
+    diff = F.col("header_total") - F.col("line_total")
+    status = (F.when(F.col("line_count") == 0, "no_lines")
+              .when(F.col("header_total").isNull(), "no_total")
+              .when(F.col("line_total").isNull(), "no_prices")
+              .when(F.abs(diff) <= F.lit(Decimal(tolerance)) * F.abs(F.col("line_total"))
+                    + F.lit(Decimal("0.01")), "match")
+              .otherwise("mismatch"))
+    return joined.select("receipt_id", "header_total", "line_count", "line_total",
+                         diff.alias("diff"), status.alias("status"))
+
+
 # Jobs over a folder of raw tables ------------------------------------------------
 
 def load_receipts_job(spark, tables_dir: str) -> DataFrame:
@@ -248,6 +280,12 @@ def ingest_receipts_by_scan_day_job(spark, tables_dir: str) -> DataFrame:
     return read_ingested(spark, path)
 
 
+def receipt_total_reconciliation_job(spark, tables_dir: str) -> DataFrame:
+    """Printed totals against line sums per receipt."""
+    t = Tables(spark, tables_dir)
+    return receipt_total_reconciliation(t.receipts(), t.items())
+
+
 def latest_receipts_job(spark, tables_dir: str) -> DataFrame:
     """The latest upload of every receipt id."""
     return latest_receipts(Tables(spark, tables_dir).receipts())
