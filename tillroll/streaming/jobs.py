@@ -40,11 +40,26 @@ from tillroll.streaming.sources import (
 from tillroll.streaming.store import VersionedTable
 
 
-def _start(writer, checkpoint_dir: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(spark: SparkSession, writer, checkpoint_dir: str, name: str, available_now: bool,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint and trigger.
+
+    A streaming query keeps the number of shuffle (and state) partitions it
+    was first started with for the life of its checkpoint. It is set to
+    ``state_partitions`` (by default the cluster's total cores) while the
+    query starts, and the session setting is restored afterwards; the query
+    runs on its own copy of the session.
+    """
     writer = writer.option("checkpointLocation", os.path.join(checkpoint_dir, name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
-    return writer.start()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _counted(uploads: DataFrame) -> DataFrame:
@@ -61,7 +76,8 @@ DAILY_TOTALS_SCHEMA = T.StructType([
 
 def stream_store_daily_totals(spark: SparkSession, landing_dir: str, output_dir: str,
                               checkpoint_dir: str, available_now: bool = True,
-                              max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                              max_files_per_trigger: int | None = 1,
+                              state_partitions: int | None = None) -> list[StreamingQuery]:
     """Maintain daily spend per store as uploads arrive; late uploads go to a side table.
 
     Publishes ``<output>/daily_totals`` as a new version after every batch
@@ -77,13 +93,13 @@ def stream_store_daily_totals(spark: SparkSession, landing_dir: str, output_dir:
         return b.select("store_id", "purchase_date", F.col("_sum").cast("double").alias("daily_total"),
                         "receipts")
 
-    totals = _start(agg.writeStream.outputMode("update").foreachBatch(
+    totals = _start(spark, agg.writeStream.outputMode("update").foreachBatch(
         upsert_by_batch(spark, table, "daily_totals", ["store_id", "purchase_date"], finish)),
-        checkpoint_dir, "daily_totals", available_now)
+        checkpoint_dir, "daily_totals", available_now, state_partitions)
     late = uploads.where(is_late()).drop("purchase_time", "store_id")
-    side = _start(late.writeStream.format("parquet").outputMode("append")
+    side = _start(spark, late.writeStream.format("parquet").outputMode("append")
                   .option("path", os.path.join(output_dir, "late_uploads")),
-                  checkpoint_dir, "late_uploads", available_now)
+                  checkpoint_dir, "late_uploads", available_now, state_partitions)
     return [totals, side]
 
 
@@ -103,7 +119,8 @@ CATEGORY_COUNTS_SCHEMA = T.StructType([
 def stream_category_counts_by_store(spark: SparkSession, landing_dir: str, items: DataFrame,
                                     output_dir: str, checkpoint_dir: str,
                                     available_now: bool = True,
-                                    max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                                    max_files_per_trigger: int | None = 1,
+                              state_partitions: int | None = None) -> list[StreamingQuery]:
     """Count lines per store, leaf and day as uploads arrive, joined to stored lines.
 
     Counted uploads are on time, readable and carry an address or phone.
@@ -119,9 +136,9 @@ def stream_category_counts_by_store(spark: SparkSession, landing_dir: str, items
     agg = (heads.join(lines, "receipt_id")
            .groupBy("store_id", "last_elm", "purchase_date").agg(F.count(F.lit(1)).alias("count")))
     table = VersionedTable(spark, output_dir)
-    return [_start(agg.writeStream.outputMode("update").foreachBatch(
+    return [_start(spark, agg.writeStream.outputMode("update").foreachBatch(
         upsert_by_batch(spark, table, "category_counts", ["store_id", "last_elm", "purchase_date"])),
-        checkpoint_dir, "category_counts", available_now)]
+        checkpoint_dir, "category_counts", available_now, state_partitions)]
 
 
 def read_category_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -138,7 +155,8 @@ DEVICE_PAIRS_SCHEMA = T.StructType([
 
 def stream_device_pairs_by_year(spark: SparkSession, landing_dir: str, output_dir: str,
                                 checkpoint_dir: str, available_now: bool = True,
-                                max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                                max_files_per_trigger: int | None = 1,
+                              state_partitions: int | None = None) -> list[StreamingQuery]:
     """Count distinct (purchase time, agent) pairs per year and device over the whole stream.
 
     Seen pairs are kept in the streaming deduplication state, so a pair is
@@ -151,9 +169,9 @@ def stream_device_pairs_by_year(spark: SparkSession, landing_dir: str, output_di
                         device_name("consumer_user_agent").alias("device")).agg(
         F.count(F.lit(1)).alias("count"))
     table = VersionedTable(spark, output_dir)
-    return [_start(agg.writeStream.outputMode("update").foreachBatch(
+    return [_start(spark, agg.writeStream.outputMode("update").foreachBatch(
         upsert_by_batch(spark, table, "device_pairs", ["year", "device"])),
-        checkpoint_dir, "device_pairs", available_now)]
+        checkpoint_dir, "device_pairs", available_now, state_partitions)]
 
 
 def read_device_pairs(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -171,7 +189,8 @@ HOURLY_SCHEMA = T.StructType([
 
 def stream_hourly_receipt_counts(spark: SparkSession, landing_dir: str, output_dir: str,
                                  checkpoint_dir: str, available_now: bool = True,
-                                 max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                                 max_files_per_trigger: int | None = 1,
+                              state_partitions: int | None = None) -> list[StreamingQuery]:
     """Receipts, spend and distinct stores per UTC purchase hour, late uploads left out.
 
     The set of store keys seen in each hour is kept in the aggregation
@@ -188,9 +207,9 @@ def stream_hourly_receipt_counts(spark: SparkSession, landing_dir: str, output_d
                         F.size("_stores").cast("long").alias("stores"))
 
     table = VersionedTable(spark, output_dir)
-    return [_start(agg.writeStream.outputMode("update").foreachBatch(
+    return [_start(spark, agg.writeStream.outputMode("update").foreachBatch(
         upsert_by_batch(spark, table, "hourly", ["window_start"], finish)),
-        checkpoint_dir, "hourly", available_now)]
+        checkpoint_dir, "hourly", available_now, state_partitions)]
 
 
 def read_hourly_receipt_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -225,7 +244,8 @@ def _first_upload(key, batches, state):
 
 def stream_dedupe_receipts(spark: SparkSession, landing_dir: str, output_dir: str,
                            checkpoint_dir: str, available_now: bool = True,
-                           max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                           max_files_per_trigger: int | None = 1,
+                           state_partitions: int | None = None) -> list[StreamingQuery]:
     """Append each receipt id once, at its first upload, to ``<output>/receipts``.
 
     Seen ids live in the streaming state (one flag per id) in the
@@ -237,9 +257,9 @@ def stream_dedupe_receipts(spark: SparkSession, landing_dir: str, output_dir: st
         *[f.name for f in RECEIPTS_SCHEMA.fields])
     first = uploads.groupBy("receipt_id").applyInPandasWithState(
         _first_upload, RECEIPTS_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return [_start(first.writeStream.format("parquet").outputMode("append")
+    return [_start(spark, first.writeStream.format("parquet").outputMode("append")
                    .option("path", os.path.join(output_dir, "receipts")),
-                   checkpoint_dir, "first_uploads", available_now)]
+                   checkpoint_dir, "first_uploads", available_now, state_partitions)]
 
 
 def read_deduped_receipts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -251,7 +271,8 @@ def read_deduped_receipts(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_apply_receipt_changes(spark: SparkSession, base_receipts: DataFrame,
                                  changes_landing_dir: str, output_dir: str, checkpoint_dir: str,
                                  available_now: bool = True,
-                                 max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                                 max_files_per_trigger: int | None = 1,
+                              state_partitions: int | None = None) -> list[StreamingQuery]:
     """Merge the correction feed into stored receipts, batch by batch.
 
     ``base_receipts`` (one row per receipt id) is stored once as
@@ -277,7 +298,8 @@ def stream_apply_receipt_changes(spark: SparkSession, base_receipts: DataFrame,
             batch.unpersist()
 
     feed = receipt_change_feed(spark, changes_landing_dir, max_files_per_trigger)
-    return [_start(feed.writeStream.foreachBatch(merge), checkpoint_dir, "changes", available_now)]
+    return [_start(spark, feed.writeStream.foreachBatch(merge), checkpoint_dir, "changes",
+                   available_now, state_partitions)]
 
 
 def read_current_receipts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -310,12 +332,13 @@ def quarantine_rows(uploads: DataFrame) -> DataFrame:
 
 def stream_late_receipts_quarantine(spark: SparkSession, landing_dir: str, output_dir: str,
                                     checkpoint_dir: str, available_now: bool = True,
-                                    max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                                    max_files_per_trigger: int | None = 1,
+                              state_partitions: int | None = None) -> list[StreamingQuery]:
     """Append late or unreadable uploads to ``<output>/quarantine`` exactly once."""
     uploads = receipt_uploads(spark, landing_dir, max_files_per_trigger)
-    return [_start(quarantine_rows(uploads).writeStream.format("parquet").outputMode("append")
+    return [_start(spark, quarantine_rows(uploads).writeStream.format("parquet").outputMode("append")
                    .option("path", os.path.join(output_dir, "quarantine")),
-                   checkpoint_dir, "quarantine", available_now)]
+                   checkpoint_dir, "quarantine", available_now, state_partitions)]
 
 
 QUARANTINE_SCHEMA = T.StructType([
