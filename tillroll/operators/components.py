@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, shuffle_partitions
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -29,13 +29,20 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 100, partitions: int | None = None) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has string columns ``src`` and ``dst``; ``nodes`` (column
     ``node``) may add isolated nodes. Returns ``node`` and ``component``.
     Raises if the labels have not settled after ``max_rounds`` rounds.
+    The rounds shuffle ``partitions`` ways (default: the cluster's cores),
+    since the graph holds one node per distinct identifier, not per row.
     """
+    with shuffle_partitions(edges.sparkSession, partitions):
+        return _label_components(edges, nodes, max_rounds)
+
+
+def _label_components(edges: DataFrame, nodes: DataFrame | None, max_rounds: int) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     both = _materialize(
         edges.select("src", "dst")

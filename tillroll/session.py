@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -88,3 +89,20 @@ def ship_to_workers(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="tillroll")
     sc.addPyFile(archive)
     sc._tillroll_shipped = True
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None = None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set, restoring it afterwards.
+
+    Defaults to the cluster's total cores. Used for iterative jobs over small
+    derived graphs and for starting streaming queries, whose state keeps
+    the partition count it started with.
+    """
+    parts = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        yield parts
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

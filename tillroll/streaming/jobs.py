@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions import device_name, has_any, leaf_category
 from tillroll.plans.changes import current_receipts, last_changes, merge_last_changes
-from tillroll.session import ship_to_workers
+from tillroll.session import ship_to_workers, shuffle_partitions
 from tillroll.sources import RECEIPTS_SCHEMA
 from tillroll.streaming.sinks import latest_table, upsert_by_batch
 from tillroll.streaming.sources import (
@@ -53,13 +53,8 @@ def _start(spark: SparkSession, writer, checkpoint_dir: str, name: str, availabl
     writer = writer.option("checkpointLocation", os.path.join(checkpoint_dir, name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
+    with shuffle_partitions(spark, state_partitions):
         return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _counted(uploads: DataFrame) -> DataFrame:
