@@ -1,4 +1,4 @@
-"""Every report with reference SQL gives the same rows as DuckDB running that SQL."""
+"""Every report with a DuckDB SQL statement of its rules gives the same rows as that SQL."""
 
 import importlib
 import os
@@ -24,7 +24,7 @@ def job(name):
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, data):
+def test_matches_duckdb_sql(spark, name, data):
     root = tables_dir(data)
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
         expected = duckdb_rows(fh.read(), root)

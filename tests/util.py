@@ -21,7 +21,7 @@ def normalized(rows):
 
 
 def duckdb_rows(sql: str, tables_dir: str):
-    """Run reference SQL with the three raw tables registered as views."""
+    """Run DuckDB SQL with the three raw tables registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in ("receipts", "receipt_items", "receipt_changes"):
