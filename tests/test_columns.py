@@ -22,7 +22,8 @@ def test_purchase_time_is_strict(spark):
     texts = ["2026-03-01 09:05:03.123", "2026-03-01 09:05:03.12", "2026-03-01 09:05:03",
              "2026-03-01 09:05:03.123456", "2026-03-01T09:05:03.123Z", "03/01/2026 09:05",
              "", "unknown", "0000-00-00 00:00:00.000", "2026-02-30 10:00:00.000", None,
-             " 2026-03-01 09:05:03.123", "2026-03-01 09:05:03.123 "]
+             " 2026-03-01 09:05:03.123", "2026-03-01 09:05:03.123 ", "2026-03-01 09:05:03.123\n",
+             "+2026-03-01 09:05:03.123", "\u0662\u0660\u0662\u0666-03-01 09:05:03.123"]
     got = _one(spark, purchase_time(F.col("v")), texts)
     assert got[0] == datetime.datetime(2026, 3, 1, 9, 5, 3, 123000)
     assert got[1:] == [None] * (len(texts) - 1)

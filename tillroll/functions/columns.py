@@ -20,7 +20,7 @@ PURCHASE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 # The parser behind PURCHASE_TIME_FORMAT also accepts one or two fraction
 # digits, so the exact layout is checked first.
-_PURCHASE_TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+_PURCHASE_TIME_LAYOUT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def _col(c: ColumnOrName) -> Column:
