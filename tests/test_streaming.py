@@ -86,3 +86,25 @@ def test_quarantine_appends_each_row_once(spark, scratch_dir):
     run_until_caught_up(jobs.stream_late_receipts_quarantine(spark, landing, out, ck))
     expected = jobs.quarantine_rows(with_keys(receipts))
     assert normalized(rows_of(jobs.read_quarantine(spark, out))) == normalized(rows_of(expected))
+
+
+def test_compacted_snapshots_give_the_same_tables(spark, scratch_dir, monkeypatch):
+    from tillroll.streaming import sinks
+
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    t = Tables(spark, tables_dir("sf0.001"))
+    receipts = t.receipts()
+    landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
+    _land(receipts, "receipt_scanned_at", landing, 5)
+    run_until_caught_up(jobs.stream_store_daily_totals(spark, landing, out, ck))
+    assert os.path.isdir(os.path.join(out, "daily_totals", f"v={1:010d}"))
+    got = jobs.read_store_daily_totals(spark, out)
+    assert normalized(rows_of(got)) == normalized(rows_of(_late_free_daily_totals(receipts)))
+    changes_landing = os.path.join(scratch_dir, "changes")
+    _land(t.changes(), "changed_at", changes_landing, 5)
+    run_until_caught_up(jobs.stream_apply_receipt_changes(
+        spark, latest_receipts(receipts), changes_landing, os.path.join(scratch_dir, "cur"),
+        os.path.join(scratch_dir, "ck2")))
+    current = jobs.read_current_receipts(spark, os.path.join(scratch_dir, "cur"))
+    expected = apply_receipt_changes(receipts, t.changes())
+    assert normalized(rows_of(current)) == normalized(rows_of(expected))

@@ -26,10 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions import device_name, has_any, leaf_category
-from tillroll.plans.changes import current_receipts, last_changes, merge_last_changes
+from tillroll.plans.changes import current_receipts, last_changes
 from tillroll.session import ship_to_workers, shuffle_partitions
-from tillroll.sources import RECEIPTS_SCHEMA
-from tillroll.streaming.sinks import latest_table, upsert_by_batch
+from tillroll.sources import CHANGES_SCHEMA, RECEIPTS_SCHEMA
+from tillroll.streaming import sinks
+from tillroll.streaming.sinks import read_upserts, upsert_by_batch
 from tillroll.streaming.sources import (
     MICROS_PER_HOUR,
     is_late,
@@ -100,8 +101,8 @@ def stream_store_daily_totals(spark: SparkSession, landing_dir: str, output_dir:
 
 def read_store_daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest published daily totals."""
-    return latest_table(spark, VersionedTable(spark, output_dir), "daily_totals",
-                        DAILY_TOTALS_SCHEMA)
+    return read_upserts(spark, VersionedTable(spark, output_dir), "daily_totals",
+                        ["store_id", "purchase_date"], DAILY_TOTALS_SCHEMA)
 
 
 # Lines per store, leaf category and day -------------------------------------------
@@ -137,8 +138,8 @@ def stream_category_counts_by_store(spark: SparkSession, landing_dir: str, items
 
 
 def read_category_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_table(spark, VersionedTable(spark, output_dir), "category_counts",
-                        CATEGORY_COUNTS_SCHEMA)
+    return read_upserts(spark, VersionedTable(spark, output_dir), "category_counts",
+                        ["store_id", "last_elm", "purchase_date"], CATEGORY_COUNTS_SCHEMA)
 
 
 # Distinct (purchase time, agent) pairs per year and device -------------------------
@@ -170,8 +171,8 @@ def stream_device_pairs_by_year(spark: SparkSession, landing_dir: str, output_di
 
 
 def read_device_pairs(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_table(spark, VersionedTable(spark, output_dir), "device_pairs",
-                        DEVICE_PAIRS_SCHEMA)
+    return read_upserts(spark, VersionedTable(spark, output_dir), "device_pairs",
+                        ["year", "device"], DEVICE_PAIRS_SCHEMA)
 
 
 # Receipts and spend per purchase hour ----------------------------------------------
@@ -208,7 +209,8 @@ def stream_hourly_receipt_counts(spark: SparkSession, landing_dir: str, output_d
 
 
 def read_hourly_receipt_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_table(spark, VersionedTable(spark, output_dir), "hourly", HOURLY_SCHEMA)
+    return read_upserts(spark, VersionedTable(spark, output_dir), "hourly", ["window_start"],
+                        HOURLY_SCHEMA)
 
 
 # First upload of every receipt id --------------------------------------------------
@@ -271,45 +273,43 @@ def stream_apply_receipt_changes(spark: SparkSession, base_receipts: DataFrame,
     """Merge the correction feed into stored receipts, batch by batch.
 
     ``base_receipts`` (one row per receipt id) is stored once as
-    ``<output>/base``. Each batch folds its corrections into the deciding
-    correction per receipt and publishes it as version ``batch_id`` of
-    ``<output>/state``; an older correction arriving after a newer one
-    loses to it, and a replayed batch rebuilds the same version.
+    ``<output>/base``. Each batch records the deciding correction per
+    receipt among its own corrections as its delta of ``<output>/state``;
+    the current state is the deciding correction over all deltas (by
+    correction time, then id, whatever the batch), so an older correction
+    arriving after a newer one loses to it, and a replayed batch rewrites
+    the same delta.
     """
     table = VersionedTable(spark, output_dir)
     if not table.exists("base"):
         base_receipts.write.mode("overwrite").parquet(table.path("base"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            prior = table.latest("state", before=batch_id)
-            state = last_changes(batch) if prior is None else merge_last_changes(
-                spark.read.parquet(prior), batch)
-            table.commit("state", state, version=batch_id)
-        finally:
-            batch.unpersist()
+        table.write_delta("state", last_changes(batch), batch_id)
+        if (batch_id + 1) % sinks.COMPACT_EVERY == 0:
+            table.commit("state", _deciding(table, batch_id), version=batch_id)
 
     feed = receipt_change_feed(spark, changes_landing_dir, max_files_per_trigger)
     return [_start(spark, feed.writeStream.foreachBatch(merge), checkpoint_dir, "changes",
                    available_now, state_partitions)]
 
 
+def _deciding(table: VersionedTable, upto: int | None = None) -> DataFrame | None:
+    snapshot, deltas = table.parts("state", upto)
+    if deltas is None:
+        return snapshot
+    deltas = deltas.drop("batch")
+    return last_changes(deltas if snapshot is None else snapshot.unionByName(deltas))
+
+
 def read_current_receipts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Stored receipts with the deciding corrections so far applied."""
     table = VersionedTable(spark, output_dir)
     base = spark.read.parquet(table.path("base"))
-    state = table.latest("state")
+    state = _deciding(table)
     if state is None:
-        return current_receipts(base, base.limit(0).select(
-            "receipt_id", F.lit(None).cast("long").alias("change_id"),
-            F.lit(None).cast("string").alias("change_type"),
-            *[F.lit(None).cast(base.schema[c].dataType).alias(c) for c in
-              ("store_name", "store_address", "store_number", "store_phone", "receipt_total",
-               "receipt_purchase_date")]))
-    return current_receipts(base, spark.read.parquet(state))
+        state = spark.createDataFrame([], CHANGES_SCHEMA)
+    return current_receipts(base, state)
 
 
 # Late and unreadable uploads -------------------------------------------------------

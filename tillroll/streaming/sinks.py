@@ -1,9 +1,9 @@
 """Exactly-once sinks for streaming results.
 
-``upsert_by_batch`` merges the keys a micro-batch updated into a versioned
-table: version ``batch_id`` is built from the newest version older than
-``batch_id`` plus the batch, so a batch replayed after a restart rebuilds
-the same version instead of applying its rows twice.
+``upsert_by_batch`` records the rows a micro-batch updated as that batch's
+delta of a versioned table; reading takes, per key, the row of the newest
+batch. A batch replayed after a restart rewrites the same delta instead of
+applying its rows twice, and each batch writes only what it changed.
 """
 
 from __future__ import annotations
@@ -14,36 +14,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators import pick_per_key
 from tillroll.streaming.store import VersionedTable
 
+COMPACT_EVERY = 20
+
+
+def merged_upserts(table: VersionedTable, name: str, keys: Sequence[str],
+                   upto: int | None = None) -> DataFrame | None:
+    """The table as of batch ``upto``: per key, the row of the newest batch."""
+    snapshot, deltas = table.parts(name, upto)
+    if deltas is None:
+        return snapshot
+    if snapshot is not None:
+        deltas = snapshot.withColumn("batch", F.lit(-1)).unionByName(deltas)
+    # The grouping treats NULL as a key value of its own (e.g. a NULL device).
+    newest = pick_per_key(deltas, keys, [F.col("batch")])
+    return newest.drop("batch")
+
 
 def upsert_by_batch(spark: SparkSession, table: VersionedTable, name: str, keys: Sequence[str],
-                    finish: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function replacing the rows of updated keys in table ``name``.
+                    finish: Callable[[DataFrame], DataFrame] | None = None,
+                    compact_every: int | None = None):
+    """A ``foreachBatch`` function recording the updated rows of each batch in table ``name``.
 
     ``finish`` turns the aggregated batch rows into the published layout.
+    Every ``compact_every`` batches (default ``COMPACT_EVERY``) the merged
+    table is written as a snapshot, so readers merge at most that many deltas.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = finish(batch) if finish else batch
-        rows = rows.persist()
-        try:
-            if rows.isEmpty():
-                return
-            prior = table.latest(name, before=batch_id)
-            if prior is None:
-                merged = rows
-            else:
-                old = spark.read.parquet(prior).alias("_old")
-                new_keys = rows.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-                # NULL is a key value of its own (e.g. a NULL device), so match null-safely.
-                same = [F.col(f"_old.{k}").eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-                cond = same[0]
-                for c in same[1:]:
-                    cond = cond & c
-                merged = old.join(new_keys, cond, "left_anti").unionByName(rows)
-            table.commit(name, merged, version=batch_id)
-        finally:
-            rows.unpersist()
+        table.write_delta(name, rows, batch_id)
+        if (batch_id + 1) % (compact_every or COMPACT_EVERY) == 0:
+            table.commit(name, merged_upserts(table, name, keys, batch_id), version=batch_id)
     return merge
 
 
@@ -55,9 +58,10 @@ def run_until_caught_up(queries: Sequence[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def latest_table(spark: SparkSession, table: VersionedTable, name: str, schema) -> DataFrame:
-    """The newest complete version of a table, or an empty table before the first batch."""
-    path = table.latest(name)
-    if path is None:
+def read_upserts(spark: SparkSession, table: VersionedTable, name: str, keys: Sequence[str],
+                 schema) -> DataFrame:
+    """The current table, or an empty table before the first batch."""
+    merged = merged_upserts(table, name, keys)
+    if merged is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return merged.select(*[f.name for f in schema.fields])
