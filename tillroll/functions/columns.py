@@ -73,6 +73,12 @@ def leaf_category(category: ColumnOrName = "category") -> Column:
     return F.substring_index(_col(category), "|", -1)
 
 
+# The device rule as two deletions, in order: from the first "Fetch" through the
+# last "(" after it, then from the first ";" to the end ((?s) lets them span newlines).
+DEVICE_PREFIX_PATTERN = r"(?s)Fetch.*\("
+DEVICE_SUFFIX_PATTERN = r"(?s);.*"
+
+
 def device_name(agent: ColumnOrName = "consumer_user_agent") -> Column:
     """Device name as the device report reads it from a user agent.
 
@@ -82,8 +88,8 @@ def device_name(agent: ColumnOrName = "consumer_user_agent") -> Column:
     ``iPhone``; ``Fetch/2.1 (moto g(7) power; Android 10)`` gives
     ``7) power``; a browser agent keeps its text up to the first ``;``.
     """
-    stripped = F.regexp_replace(_col(agent), r"(?s)Fetch.*\(", "")
-    return F.regexp_replace(stripped, r"(?s);.*", "")
+    stripped = F.regexp_replace(_col(agent), DEVICE_PREFIX_PATTERN, "")
+    return F.regexp_replace(stripped, DEVICE_SUFFIX_PATTERN, "")
 
 
 def app_version(agent: ColumnOrName = "consumer_user_agent") -> Column:

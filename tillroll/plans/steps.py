@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import device_name, has_any, leaf_category, purchase_time, store_key
+from tillroll.functions.columns import DEVICE_PREFIX_PATTERN
 from tillroll.operators import rank_within, top_rows
 from tillroll.plans.base import (
     DEFAULT_AS_OF,
@@ -170,7 +171,7 @@ def distinct_device_events(receipts: DataFrame, as_of: str | None = DEFAULT_AS_O
 def strip_agent_prefix(receipts: DataFrame) -> DataFrame:
     """Each distinct agent with the text from ``Fetch`` through the last ``(`` removed."""
     return receipts.select("consumer_user_agent").distinct().withColumn(
-        "stripped", F.regexp_replace("consumer_user_agent", r"(?s)Fetch.*\(", ""))
+        "stripped", F.regexp_replace("consumer_user_agent", DEVICE_PREFIX_PATTERN, ""))
 
 
 def extract_device(receipts: DataFrame) -> DataFrame:
