@@ -108,3 +108,30 @@ def test_compacted_snapshots_give_the_same_tables(spark, scratch_dir, monkeypatc
     current = jobs.read_current_receipts(spark, os.path.join(scratch_dir, "cur"))
     expected = apply_receipt_changes(receipts, t.changes())
     assert normalized(rows_of(current)) == normalized(rows_of(expected))
+
+
+def _forget_last_commit(checkpoint):
+    """Leave the checkpoint as a crash after the sink write but before the commit would."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return os.path.join(commits, last)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
+    receipts = Tables(spark, tables_dir("sf0.001")).receipts()
+    landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
+    _land(receipts, "receipt_scanned_at", landing, 3)
+    run_until_caught_up(jobs.stream_store_daily_totals(spark, landing, out, ck))
+    forgotten = [_forget_last_commit(os.path.join(ck, "daily_totals")),
+                 _forget_last_commit(os.path.join(ck, "late_uploads"))]
+    run_until_caught_up(jobs.stream_store_daily_totals(spark, landing, out, ck))
+    assert all(os.path.exists(f) for f in forgotten)
+    got = jobs.read_store_daily_totals(spark, out)
+    assert normalized(rows_of(got)) == normalized(rows_of(_late_free_daily_totals(receipts)))
+    late = spark.read.parquet(os.path.join(out, "late_uploads"))
+    expected_late = with_keys(receipts).where(is_late()).drop("purchase_time", "store_id")
+    assert normalized(rows_of(late)) == normalized(rows_of(expected_late))
