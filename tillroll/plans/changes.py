@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.operators import pick_per_key
 from tillroll.plans.base import Tables
 from tillroll.plans.receipts import latest_receipts
+from tillroll.session import work_dir
+from tillroll.sources.versioned import VersionedTable
 
 CHANGED_FIELDS = ["store_name", "store_address", "store_number", "store_phone", "receipt_total",
                   "receipt_purchase_date"]
@@ -101,12 +103,9 @@ def merge_changes_into_table(spark, receipts: DataFrame, changes: DataFrame,
     The table keeps the base receipts (``base``) and the deciding
     correction per receipt (``state``). Each merge folds the new
     corrections into the state and writes it as a new version folder named
-    after its content hash of versions, so rerunning with the same
-    corrections leaves the published state unchanged; readers always see a
-    complete version.
+    numbered after the previous one; merging the same corrections again
+    gives the same state, and readers always see a complete version.
     """
-    from tillroll.streaming.store import VersionedTable
-
     store = VersionedTable(spark, table_path)
     base_path = store.path("base")
     if not store.exists("base"):
@@ -126,8 +125,6 @@ def receipt_changes_validation_job(spark, tables_dir: str) -> DataFrame:
 
 def apply_receipt_changes_job(spark, tables_dir: str) -> DataFrame:
     """Current receipts after merging the correction feed into a stored table."""
-    from tillroll.session import work_dir
-
     t = Tables(spark, tables_dir)
     return merge_changes_into_table(spark, t.receipts(), t.changes(),
                                     work_dir(spark, "current_receipts"))

@@ -25,6 +25,7 @@ from tillroll.operators import rank_within, top_rows
 from tillroll.plans.base import (
     DEFAULT_AS_OF,
     DEFAULT_MONTHS,
+    Tables,
     in_window,
     eligible_since,
     money,
@@ -151,7 +152,6 @@ def device_by_year(receipts: DataFrame, as_of: str | None = DEFAULT_AS_OF,
 # Jobs over a folder of raw tables ------------------------------------------------
 
 def _tables(spark, tables_dir):
-    from tillroll.plans.base import Tables
     return Tables(spark, tables_dir)
 
 

@@ -38,7 +38,7 @@ from tillroll.streaming.sources import (
     receipt_uploads,
     upload_delay_micros,
 )
-from tillroll.streaming.store import VersionedTable
+from tillroll.sources.versioned import VersionedTable
 
 
 def _start(spark: SparkSession, writer, checkpoint_dir: str, name: str, available_now: bool,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import pick_per_key
-from tillroll.streaming.store import VersionedTable
+from tillroll.sources.versioned import VersionedTable
 
 COMPACT_EVERY = 20
 
