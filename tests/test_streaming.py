@@ -36,10 +36,12 @@ def test_daily_totals_survive_a_restart(spark, scratch_dir):
     landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
     cut = datetime.datetime(2025, 6, 1)
     _land(receipts.where(F.col("receipt_scanned_at") < cut), "receipt_scanned_at", landing, 3)
-    run_until_caught_up(jobs.stream_store_daily_totals(spark, landing, out, ck))
+    run_until_caught_up(jobs.stream_store_daily_totals(
+        spark, landing, out, ck, max_files_per_trigger=1))
     # The query stops here; more uploads land, and the query restarts from its checkpoint.
     _land(receipts.where(F.col("receipt_scanned_at") >= cut), "receipt_scanned_at", landing, 3)
-    run_until_caught_up(jobs.stream_store_daily_totals(spark, landing, out, ck))
+    run_until_caught_up(jobs.stream_store_daily_totals(
+        spark, landing, out, ck, max_files_per_trigger=1))
     got = jobs.read_store_daily_totals(spark, out)
     assert normalized(rows_of(got)) == normalized(rows_of(_late_free_daily_totals(receipts)))
     late = spark.read.parquet(os.path.join(out, "late_uploads"))
@@ -51,9 +53,11 @@ def test_dedupe_emits_each_id_once_across_batches(spark, scratch_dir):
     receipts = Tables(spark, tables_dir("odd")).receipts()
     landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
     _land(receipts, "receipt_scanned_at", landing, 4)
-    run_until_caught_up(jobs.stream_dedupe_receipts(spark, landing, out, ck))
+    run_until_caught_up(jobs.stream_dedupe_receipts(
+        spark, landing, out, ck, max_files_per_trigger=1))
     # Running again over the same landing folder emits nothing new.
-    run_until_caught_up(jobs.stream_dedupe_receipts(spark, landing, out, ck))
+    run_until_caught_up(jobs.stream_dedupe_receipts(
+        spark, landing, out, ck, max_files_per_trigger=1))
     got = rows_of(jobs.read_deduped_receipts(spark, out))
     ids = [r[0] for r in got]
     assert len(ids) == len(set(ids)) == receipts.select("receipt_id").distinct().count()
@@ -69,10 +73,10 @@ def test_change_stream_older_change_arriving_late_does_not_win(spark, scratch_di
     # Newest corrections land first, the older half afterwards.
     _land(changes.where(F.col("changed_at") >= "2026-01-01"), "changed_at", landing, 2)
     run_until_caught_up(jobs.stream_apply_receipt_changes(
-        spark, latest_receipts(t.receipts()), landing, out, ck))
+        spark, latest_receipts(t.receipts()), landing, out, ck, max_files_per_trigger=1))
     _land(changes.where(F.col("changed_at") < "2026-01-01"), "changed_at", landing, 2)
     run_until_caught_up(jobs.stream_apply_receipt_changes(
-        spark, latest_receipts(t.receipts()), landing, out, ck))
+        spark, latest_receipts(t.receipts()), landing, out, ck, max_files_per_trigger=1))
     got = jobs.read_current_receipts(spark, out)
     expected = apply_receipt_changes(t.receipts(), changes)
     assert normalized(rows_of(got)) == normalized(rows_of(expected))
@@ -82,8 +86,10 @@ def test_quarantine_appends_each_row_once(spark, scratch_dir):
     receipts = Tables(spark, tables_dir("odd")).receipts()
     landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
     _land(receipts, "receipt_scanned_at", landing, 3)
-    run_until_caught_up(jobs.stream_late_receipts_quarantine(spark, landing, out, ck))
-    run_until_caught_up(jobs.stream_late_receipts_quarantine(spark, landing, out, ck))
+    run_until_caught_up(jobs.stream_late_receipts_quarantine(
+        spark, landing, out, ck, max_files_per_trigger=1))
+    run_until_caught_up(jobs.stream_late_receipts_quarantine(
+        spark, landing, out, ck, max_files_per_trigger=1))
     expected = jobs.quarantine_rows(with_keys(receipts))
     assert normalized(rows_of(jobs.read_quarantine(spark, out))) == normalized(rows_of(expected))
 
@@ -96,7 +102,8 @@ def test_compacted_snapshots_give_the_same_tables(spark, scratch_dir, monkeypatc
     receipts = t.receipts()
     landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
     _land(receipts, "receipt_scanned_at", landing, 5)
-    run_until_caught_up(jobs.stream_store_daily_totals(spark, landing, out, ck))
+    run_until_caught_up(jobs.stream_store_daily_totals(
+        spark, landing, out, ck, max_files_per_trigger=1))
     assert os.path.isdir(os.path.join(out, "daily_totals", f"v={1:010d}"))
     got = jobs.read_store_daily_totals(spark, out)
     assert normalized(rows_of(got)) == normalized(rows_of(_late_free_daily_totals(receipts)))
@@ -104,7 +111,7 @@ def test_compacted_snapshots_give_the_same_tables(spark, scratch_dir, monkeypatc
     _land(t.changes(), "changed_at", changes_landing, 5)
     run_until_caught_up(jobs.stream_apply_receipt_changes(
         spark, latest_receipts(receipts), changes_landing, os.path.join(scratch_dir, "cur"),
-        os.path.join(scratch_dir, "ck2")))
+        os.path.join(scratch_dir, "ck2"), max_files_per_trigger=1))
     current = jobs.read_current_receipts(spark, os.path.join(scratch_dir, "cur"))
     expected = apply_receipt_changes(receipts, t.changes())
     assert normalized(rows_of(current)) == normalized(rows_of(expected))
@@ -125,10 +132,12 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     receipts = Tables(spark, tables_dir("sf0.001")).receipts()
     landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
     _land(receipts, "receipt_scanned_at", landing, 3)
-    run_until_caught_up(jobs.stream_store_daily_totals(spark, landing, out, ck))
+    run_until_caught_up(jobs.stream_store_daily_totals(
+        spark, landing, out, ck, max_files_per_trigger=1))
     forgotten = [_forget_last_commit(os.path.join(ck, "daily_totals")),
                  _forget_last_commit(os.path.join(ck, "late_uploads"))]
-    run_until_caught_up(jobs.stream_store_daily_totals(spark, landing, out, ck))
+    run_until_caught_up(jobs.stream_store_daily_totals(
+        spark, landing, out, ck, max_files_per_trigger=1))
     assert all(os.path.exists(f) for f in forgotten)
     got = jobs.read_store_daily_totals(spark, out)
     assert normalized(rows_of(got)) == normalized(rows_of(_late_free_daily_totals(receipts)))

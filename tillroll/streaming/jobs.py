@@ -72,7 +72,7 @@ DAILY_TOTALS_SCHEMA = T.StructType([
 
 def stream_store_daily_totals(spark: SparkSession, landing_dir: str, output_dir: str,
                               checkpoint_dir: str, available_now: bool = True,
-                              max_files_per_trigger: int | None = 1,
+                              max_files_per_trigger: int | None = 1000,
                               state_partitions: int | None = None) -> list[StreamingQuery]:
     """Maintain daily spend per store as uploads arrive; late uploads go to a side table.
 
@@ -115,7 +115,7 @@ CATEGORY_COUNTS_SCHEMA = T.StructType([
 def stream_category_counts_by_store(spark: SparkSession, landing_dir: str, items: DataFrame,
                                     output_dir: str, checkpoint_dir: str,
                                     available_now: bool = True,
-                                    max_files_per_trigger: int | None = 1,
+                                    max_files_per_trigger: int | None = 1000,
                               state_partitions: int | None = None) -> list[StreamingQuery]:
     """Count lines per store, leaf and day as uploads arrive, joined to stored lines.
 
@@ -151,7 +151,7 @@ DEVICE_PAIRS_SCHEMA = T.StructType([
 
 def stream_device_pairs_by_year(spark: SparkSession, landing_dir: str, output_dir: str,
                                 checkpoint_dir: str, available_now: bool = True,
-                                max_files_per_trigger: int | None = 1,
+                                max_files_per_trigger: int | None = 1000,
                               state_partitions: int | None = None) -> list[StreamingQuery]:
     """Count distinct (purchase time, agent) pairs per year and device over the whole stream.
 
@@ -185,7 +185,7 @@ HOURLY_SCHEMA = T.StructType([
 
 def stream_hourly_receipt_counts(spark: SparkSession, landing_dir: str, output_dir: str,
                                  checkpoint_dir: str, available_now: bool = True,
-                                 max_files_per_trigger: int | None = 1,
+                                 max_files_per_trigger: int | None = 1000,
                               state_partitions: int | None = None) -> list[StreamingQuery]:
     """Receipts, spend and distinct stores per UTC purchase hour, late uploads left out.
 
@@ -241,7 +241,7 @@ def _first_upload(key, batches, state):
 
 def stream_dedupe_receipts(spark: SparkSession, landing_dir: str, output_dir: str,
                            checkpoint_dir: str, available_now: bool = True,
-                           max_files_per_trigger: int | None = 1,
+                           max_files_per_trigger: int | None = 1000,
                            state_partitions: int | None = None) -> list[StreamingQuery]:
     """Append each receipt id once, at its first upload, to ``<output>/receipts``.
 
@@ -268,7 +268,7 @@ def read_deduped_receipts(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_apply_receipt_changes(spark: SparkSession, base_receipts: DataFrame,
                                  changes_landing_dir: str, output_dir: str, checkpoint_dir: str,
                                  available_now: bool = True,
-                                 max_files_per_trigger: int | None = 1,
+                                 max_files_per_trigger: int | None = 1000,
                               state_partitions: int | None = None) -> list[StreamingQuery]:
     """Merge the correction feed into stored receipts, batch by batch.
 
@@ -327,7 +327,7 @@ def quarantine_rows(uploads: DataFrame) -> DataFrame:
 
 def stream_late_receipts_quarantine(spark: SparkSession, landing_dir: str, output_dir: str,
                                     checkpoint_dir: str, available_now: bool = True,
-                                    max_files_per_trigger: int | None = 1,
+                                    max_files_per_trigger: int | None = 1000,
                               state_partitions: int | None = None) -> list[StreamingQuery]:
     """Append late or unreadable uploads to ``<output>/quarantine`` exactly once."""
     uploads = receipt_uploads(spark, landing_dir, max_files_per_trigger)

@@ -1,10 +1,13 @@
 """Streaming sources: receipt uploads and the correction feed.
 
 Both read a landing folder of Parquet files as a file stream. Files are
-taken in arrival (modification time) order, ``max_files_per_trigger`` per
-micro-batch, and the offsets of every batch are logged in the query's
+taken in arrival (modification time) order, at most
+``max_files_per_trigger`` per micro-batch (which bounds the first batch of a
+backfill), and the offsets of every batch are logged in the query's
 checkpoint, so a restarted query replays exactly the batches it had not
-finished.
+finished. No job depends on where batch boundaries fall: lateness is a
+rule per row, and the first upload of a receipt is chosen by upload time
+within a batch.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ def is_late() -> Column:
 
 
 def receipt_uploads(spark: SparkSession, landing_dir: str,
-                    max_files_per_trigger: int | None = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream of raw receipt uploads with ``purchase_time`` and ``store_id`` added."""
     use_utc(spark)
     reader = spark.readStream.schema(RECEIPTS_SCHEMA)
@@ -43,7 +46,7 @@ def receipt_uploads(spark: SparkSession, landing_dir: str,
 
 
 def receipt_change_feed(spark: SparkSession, landing_dir: str,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream of corrections as they arrive."""
     use_utc(spark)
     reader = spark.readStream.schema(CHANGES_SCHEMA)
