@@ -102,9 +102,10 @@ def merge_changes_into_table(spark, receipts: DataFrame, changes: DataFrame,
 
     The table keeps the base receipts (``base``) and the deciding
     correction per receipt (``state``). Each merge folds the new
-    corrections into the state and writes it as a new version folder named
-    numbered after the previous one; merging the same corrections again
-    gives the same state, and readers always see a complete version.
+    corrections into the state and writes it as the next version folder.
+    Merging the same corrections again gives the same state; a merge that
+    stopped half-way left an incomplete folder that readers ignore and the
+    next run overwrites, so no correction is applied twice or skipped.
     """
     store = VersionedTable(spark, table_path)
     base_path = store.path("base")
