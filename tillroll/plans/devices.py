@@ -34,6 +34,20 @@ def app_version_by_month(receipts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("receipts"), F.countDistinct("user_id").alias("users"))
 
 
+def receipt_total_by_app_version(receipts: DataFrame) -> DataFrame:
+    """Receipts, spend and average total per app version and purchase month, all time.
+
+    Shows whether an app release changes what consumers scan: a version
+    whose average total jumps may be misreading totals.
+    """
+    rows = with_keys(receipts).where(F.col("purchase_time").isNotNull())
+    return rows.groupBy(month_start("purchase_time").alias("month"),
+                        app_version("consumer_user_agent").alias("app_version")).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.sum("receipt_total").cast("double").alias("total"),
+        F.avg(F.col("receipt_total").cast("double")).alias("avg_total"))
+
+
 def device_share_by_year_job(spark, tables_dir: str) -> DataFrame:
     """Device counts and shares per year."""
     return device_share_by_year(Tables(spark, tables_dir).receipts())
@@ -47,3 +61,8 @@ def device_by_agent_job(spark, tables_dir: str) -> DataFrame:
 def app_version_by_month_job(spark, tables_dir: str) -> DataFrame:
     """Receipts and consumers per app version and month."""
     return app_version_by_month(Tables(spark, tables_dir).receipts())
+
+
+def receipt_total_by_app_version_job(spark, tables_dir: str) -> DataFrame:
+    """Spend and average total per app version and month."""
+    return receipt_total_by_app_version(Tables(spark, tables_dir).receipts())
