@@ -144,6 +144,39 @@ def category_popularity_by_store_month(receipts: DataFrame, items: DataFrame) ->
         "store_id", "last_elm", "month", "count", "rank")
 
 
+def store_category_drift(receipts: DataFrame, items: DataFrame) -> DataFrame:
+    """Month-over-month change in each store's leaf-category mix.
+
+    Over cleaned receipts (address or phone) with a readable purchase time
+    joined to their lines: the share of each leaf in a store's lines of a
+    month is compared with its share in the immediately preceding calendar
+    month. ``drift`` is the total variation distance between the two mixes
+    (half the sum of absolute share differences): 0 for the same mix, 1 for
+    no leaf in common. Months whose previous month has no lines are left out.
+    """
+    heads = (_store_heads(receipts)
+             .groupBy("receipt_id", "store_id", month_start("purchase_time").alias("month"))
+             .agg(F.count(F.lit(1)).alias("copies")))
+    counts = (heads.join(_leaf_lines(items), "receipt_id")
+              .groupBy("store_id", "month", "last_elm").agg(F.sum("copies").alias("n")))
+    totals = counts.groupBy("store_id", "month").agg(F.sum("n").alias("lines"))
+    shares = counts.join(totals, ["store_id", "month"]).select(
+        "store_id", "month", "last_elm", (F.col("n") / F.col("lines")).alias("share"))
+    cur = shares.select("store_id", "month", "last_elm", F.col("share").alias("cur"))
+    prev = shares.select("store_id", F.add_months("month", 1).alias("month"), "last_elm",
+                         F.col("share").alias("prev"))
+    both = cur.join(prev, ["store_id", "month", "last_elm"], "full_outer")
+    drift = both.groupBy("store_id", "month").agg(
+        (F.sum(F.abs(F.coalesce("cur", F.lit(0.0)) - F.coalesce("prev", F.lit(0.0)))) / 2)
+        .alias("drift"))
+    current_lines = totals.select("store_id", "month", "lines")
+    previous_lines = totals.select("store_id", F.add_months("month", 1).alias("month"),
+                                   F.col("lines").alias("prev_lines"))
+    return (drift.join(current_lines, ["store_id", "month"])
+            .join(previous_lines, ["store_id", "month"])
+            .select("store_id", "month", "lines", "prev_lines", "drift"))
+
+
 def top_categories_per_store(receipts: DataFrame, items: DataFrame,
                              as_of: str | None = DEFAULT_AS_OF,
                              num_months: int = DEFAULT_MONTHS, k: int = 3) -> DataFrame:
@@ -196,6 +229,12 @@ def category_popularity_by_store_month_job(spark, tables_dir: str) -> DataFrame:
     return category_popularity_by_store_month(t.receipts(), t.items())
 
 
+def store_category_drift_job(spark, tables_dir: str) -> DataFrame:
+    """Month-over-month change of each store's category mix."""
+    t = Tables(spark, tables_dir)
+    return store_category_drift(t.receipts(), t.items())
+
+
 def top_categories_per_store_job(spark, tables_dir: str) -> DataFrame:
     """Top three leaves per store over the last twelve months."""
     t = Tables(spark, tables_dir)
