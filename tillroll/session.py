@@ -73,21 +73,35 @@ def ship_to_workers(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session.
 
     Jobs that run pandas functions on executors call this first. The
-    package is zipped once per Spark context into the shared checkpoint
-    folder and added with ``addPyFile``, so it works whether or not the
-    package is installed on the executors.
+    package is zipped in memory once per Spark context, written to the
+    shared checkpoint folder through Hadoop's file-system API (local disk,
+    HDFS or an object store alike) and added with ``addPyFile``, so it works
+    whether or not the package is installed on the executors.
     """
-    import shutil
+    import io
+    import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_tillroll_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), f"pyfiles-{uuid.uuid4().hex[:12]}")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "tillroll"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="tillroll")
-    sc.addPyFile(archive)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = os.path.join(checkpoint_root(spark), f"pyfiles-{uuid.uuid4().hex[:12]}",
+                          "tillroll.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     sc._tillroll_shipped = True
 
 
