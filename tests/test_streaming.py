@@ -104,7 +104,10 @@ def test_compacted_snapshots_give_the_same_tables(spark, scratch_dir, monkeypatc
     _land(receipts, "receipt_scanned_at", landing, 5)
     run_until_caught_up(jobs.stream_store_daily_totals(
         spark, landing, out, ck, max_files_per_trigger=1))
-    assert os.path.isdir(os.path.join(out, "daily_totals", f"v={1:010d}"))
+    assert os.path.isdir(os.path.join(out, "daily_totals", f"v={3:010d}"))
+    # Deltas covered by the older snapshot (batches 0 and 1) were removed after the newer one.
+    kept = sorted(os.listdir(os.path.join(out, "daily_totals", "deltas")))
+    assert "batch=0" not in kept and "batch=1" not in kept and "batch=4" in kept
     got = jobs.read_store_daily_totals(spark, out)
     assert normalized(rows_of(got)) == normalized(rows_of(_late_free_daily_totals(receipts)))
     changes_landing = os.path.join(scratch_dir, "changes")
@@ -112,6 +115,8 @@ def test_compacted_snapshots_give_the_same_tables(spark, scratch_dir, monkeypatc
     run_until_caught_up(jobs.stream_apply_receipt_changes(
         spark, latest_receipts(receipts), changes_landing, os.path.join(scratch_dir, "cur"),
         os.path.join(scratch_dir, "ck2"), max_files_per_trigger=1))
+    state_deltas = sorted(os.listdir(os.path.join(scratch_dir, "cur", "state", "deltas")))
+    assert "batch=0" not in state_deltas and "batch=4" in state_deltas
     current = jobs.read_current_receipts(spark, os.path.join(scratch_dir, "cur"))
     expected = apply_receipt_changes(receipts, t.changes())
     assert normalized(rows_of(current)) == normalized(rows_of(expected))

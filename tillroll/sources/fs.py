@@ -33,3 +33,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``, replacing any existing one."""
     fs, p = _fs_path(spark, path)
     fs.create(p, True).close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job wrote earlier in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

@@ -69,10 +69,13 @@ class VersionedTable:
 
     def write_delta(self, name: str, df: DataFrame, batch_id: int) -> str:
         """Write the rows one batch changed."""
-        out = os.path.join(self.deltas_path(name), f"batch={batch_id}")
+        out = self.delta_path(name, batch_id)
         df.write.mode("overwrite").parquet(out)
         return out
 
+    def delta_path(self, name: str, batch_id: int) -> str:
+        return os.path.join(self.deltas_path(name), f"batch={batch_id}")
+
     def batches(self, name: str) -> list[int]:
         """Ids of the complete deltas of ``name``."""
         return self._complete(self.deltas_path(name), "batch=")

@@ -284,10 +284,14 @@ def stream_apply_receipt_changes(spark: SparkSession, base_receipts: DataFrame,
     if not table.exists("base"):
         base_receipts.write.mode("overwrite").parquet(table.path("base"))
 
+    written: list[int] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.write_delta("state", last_changes(batch), batch_id)
+        written.append(batch_id)
         if (batch_id + 1) % sinks.COMPACT_EVERY == 0:
-            table.commit("state", _deciding(table, batch_id), version=batch_id)
+            sinks.compact(spark, table, "state", batch_id, written,
+                          lambda: _deciding(table, batch_id))
 
     feed = receipt_change_feed(spark, changes_landing_dir, max_files_per_trigger)
     return [_start(spark, feed.writeStream.foreachBatch(merge), checkpoint_dir, "changes",

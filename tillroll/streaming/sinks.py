@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import pick_per_key
+from tillroll.sources import fs
 from tillroll.sources.versioned import VersionedTable
 
 COMPACT_EVERY = 20
@@ -40,16 +41,38 @@ def upsert_by_batch(spark: SparkSession, table: VersionedTable, name: str, keys:
 
     ``finish`` turns the aggregated batch rows into the published layout.
     Every ``compact_every`` batches (default ``COMPACT_EVERY``) the merged
-    table is written as a snapshot, so readers merge at most that many deltas.
+    table is written as a snapshot, so readers merge at most that many
+    deltas. Deltas this run wrote that the previous snapshot already covers
+    are then removed: readers that started before that snapshot have had a
+    whole compaction interval to finish, and a replayed batch always finds
+    the older snapshot and the deltas after it.
     """
+    written: list[int] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = finish(batch) if finish else batch
         table.write_delta(name, rows, batch_id)
+        written.append(batch_id)
         if (batch_id + 1) % (compact_every or COMPACT_EVERY) == 0:
-            table.commit(name, merged_upserts(table, name, keys, batch_id), version=batch_id)
+            compact(spark, table, name, batch_id, written,
+                    lambda: merged_upserts(table, name, keys, batch_id))
     return merge
 
 
+def compact(spark: SparkSession, table: VersionedTable, name: str, batch_id: int,
+            written: list[int], merged: Callable[[], DataFrame]) -> None:
+    """Write snapshot ``batch_id`` and remove this run's deltas the older snapshot covers.
+
+    ``written`` lists the deltas this run wrote and is updated in place.
+    """
+    older = [v for v in table.versions(name) if v < batch_id]
+    table.commit(name, merged(), version=batch_id)
+    if older:
+        for b in [b for b in written if b <= older[-1]]:
+            fs.delete_folder(spark, table.delta_path(name, b))
+            written.remove(b)
+
+
 def run_until_caught_up(queries: Sequence[StreamingQuery]) -> None:
     """Wait for queries started with ``availableNow`` to finish, raising their errors."""
     for q in queries:
