@@ -29,6 +29,7 @@ from tillroll.functions import device_name, has_any, leaf_category
 from tillroll.plans.changes import current_receipts, last_changes
 from tillroll.session import ship_to_workers, shuffle_partitions
 from tillroll.sources import CHANGES_SCHEMA, RECEIPTS_SCHEMA
+from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming import sinks
 from tillroll.streaming.sinks import read_upserts, upsert_by_batch
 from tillroll.streaming.sources import (
@@ -38,7 +39,6 @@ from tillroll.streaming.sources import (
     receipt_uploads,
     upload_delay_micros,
 )
-from tillroll.sources.versioned import VersionedTable
 
 
 def _start(spark: SparkSession, writer, checkpoint_dir: str, name: str, available_now: bool,
@@ -76,8 +76,9 @@ def stream_store_daily_totals(spark: SparkSession, landing_dir: str, output_dir:
                               state_partitions: int | None = None) -> list[StreamingQuery]:
     """Maintain daily spend per store as uploads arrive; late uploads go to a side table.
 
-    Publishes ``<output>/daily_totals`` as a new version after every batch
-    and appends late uploads to ``<output>/late_uploads``.
+    Publishes the changed totals of every batch to ``<output>/daily_totals``
+    (read with ``read_store_daily_totals``) and appends late uploads to
+    ``<output>/late_uploads``.
     """
     uploads = receipt_uploads(spark, landing_dir, max_files_per_trigger)
     counted = _counted(uploads).where(F.col("store_id").isNotNull())
