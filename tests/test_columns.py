@@ -83,3 +83,40 @@ def test_store_key_mixes_numeric_number_with_text(spark):
 ])
 def test_lookback_start_keeps_time_and_clamps(spark, as_of, months, start):
     assert spark.range(1).select(lookback_start(as_of, months)).first()[0] == start
+
+
+def test_text_prefilter_start_equals_spark_window_start(spark):
+    # Random cut-off instants and month counts, including month ends and leap days.
+    import calendar
+    import random
+
+    from tillroll.functions import lookback_start_text
+
+    rng = random.Random(7)
+    cases = []
+    for _ in range(400):
+        at = datetime.datetime(2000, 1, 1) + datetime.timedelta(
+            days=rng.randrange(0, 12000), seconds=rng.randrange(0, 86400),
+            milliseconds=rng.randrange(0, 1000))
+        if rng.random() < 0.3:
+            last = calendar.monthrange(at.year, at.month)[1]
+            at = at.replace(day=last - rng.randrange(0, 3))
+        cases.append((at.strftime("%Y-%m-%d %H:%M:%S.%f")[:-3], rng.randrange(-24, 121)))
+    df = spark.createDataFrame(cases, "as_of string, months int")
+    got = df.select(
+        "as_of", "months",
+        F.date_format(F.col("as_of").cast("timestamp") - F.make_ym_interval(F.lit(0), F.col("months")),
+                      "yyyy-MM-dd HH:mm:ss.SSS").alias("start")).collect()
+    for row in got:
+        assert lookback_start_text(row.as_of, row.months) == row.start, (row.as_of, row.months)
+
+
+def test_report_as_of_now(spark):
+    from tests.conftest import tables_dir
+    from tillroll.plans import reports
+    from tillroll.plans.base import Tables
+
+    out = reports.total_purchase_by_store(Tables(spark, tables_dir("sf0.001")).receipts(),
+                                          as_of=None)
+    start = datetime.date.today().replace(year=datetime.date.today().year - 1)
+    assert all(r.receipt_purchase_date >= start - datetime.timedelta(days=1) for r in out.collect())
