@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions import device_name, has_any, leaf_category
+from tillroll.operators import dense_top_per_group
 from tillroll.plans.changes import current_receipts, last_changes
 from tillroll.session import ship_to_workers, shuffle_partitions
 from tillroll.sources import CHANGES_SCHEMA, RECEIPTS_SCHEMA
@@ -106,6 +107,20 @@ def read_store_daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
                         ["store_id", "purchase_date"], DAILY_TOTALS_SCHEMA)
 
 
+def read_top_stores_daily(spark: SparkSession, output_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` highest-grossing stores of every purchase day, from the live daily totals.
+
+    Ranked by spend (NULL last), ties by store key, numbered 1..k; the
+    row-number filter keeps at most ``k`` rows per day in each task before
+    the shuffle.
+    """
+    totals = read_store_daily_totals(spark, output_dir)
+    return dense_top_per_group(
+        totals, ["purchase_date"],
+        [F.col("daily_total").desc_nulls_last(), F.col("store_id").asc()], k,
+    ).select("purchase_date", "rank", "store_id", "daily_total", "receipts")
+
+
 # Lines per store, leaf category and day -------------------------------------------
 
 CATEGORY_COUNTS_SCHEMA = T.StructType([
