@@ -149,3 +149,20 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     late = spark.read.parquet(os.path.join(out, "late_uploads"))
     expected_late = with_keys(receipts).where(is_late()).drop("purchase_time", "store_id")
     assert normalized(rows_of(late)) == normalized(rows_of(expected_late))
+
+
+def test_top_stores_per_day_from_live_totals(spark, scratch_dir):
+    receipts = Tables(spark, tables_dir("sf0.001")).receipts()
+    landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
+    _land(receipts, "receipt_scanned_at", landing, 2)
+    run_until_caught_up(jobs.stream_store_daily_totals(spark, landing, out, ck, max_files_per_trigger=1))
+    top = rows_of(jobs.read_top_stores_daily(spark, out, k=3))
+    totals = rows_of(_late_free_daily_totals(receipts))
+    by_day = {}
+    for store, day, total, n in totals:
+        by_day.setdefault(day, []).append((store, total, n))
+    expected = []
+    for day, rows in by_day.items():
+        rows.sort(key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+        expected += [(day, i + 1, s, t, n) for i, (s, t, n) in enumerate(rows[:3])]
+    assert normalized(top) == normalized(expected)
