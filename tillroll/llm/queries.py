@@ -17,6 +17,7 @@ from tillroll.llm import (
     pieces,
     quality,
     rules,
+    similar,
     token_files,
     toxicity,
 )
@@ -72,6 +73,11 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.crc32("ids").alias("ids_crc32")))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group and number of near-duplicates of every document."""
+    return similar.link_similar(table(spark, tables_dir, "documents"))
+
+
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writing counts and verdict of every document, with well-rated documents as trusted text."""
     docs = table(spark, tables_dir, "documents")
