@@ -1,11 +1,13 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Each node starts labelled with itself; every round a node takes the
-smallest label among itself and its neighbours, then jumps to the label of
-its label (pointer jumping), which shortens long chains quickly. Rounds
-repeat until no label changes, so the result is exact for components of
-any size and shape. Each round's labels are checkpointed to the shared
-checkpoint folder to keep the plan short and survive lost executors.
+Every round, each component hooks onto the smallest component next to it if
+that is smaller than itself, and the chains of hooks are followed to their
+ends by pointer jumping. The merged components are the nodes of the next,
+much smaller graph. Only components without a smaller neighbour remain after
+a round, so the number of rounds grows with the logarithm of the graph and
+the result is exact for components of any size and shape. What each round
+leaves is checkpointed to the shared checkpoint folder, which keeps plans
+short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -29,45 +31,52 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 100, partitions: int | None = None) -> DataFrame:
+                         partitions: int | None = None) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``edges`` has string columns ``src`` and ``dst``; ``nodes`` (column
-    ``node``) may add isolated nodes. Returns ``node`` and ``component``.
-    Raises if the labels have not settled after ``max_rounds`` rounds.
-    The rounds shuffle ``partitions`` ways (default: the cluster's cores),
-    since the graph holds one node per distinct identifier, not per row.
+    ``edges`` has columns ``src`` and ``dst`` of one type; ``nodes`` (column
+    ``node``) may add isolated nodes. Edges with a null end are left out.
+    Returns ``node`` and ``component``. The rounds shuffle ``partitions``
+    ways (default: the cluster's cores), since the graph holds one node per
+    distinct identifier, not per row.
     """
     with shuffle_partitions(edges.sparkSession, partitions):
-        return _label_components(edges, nodes, max_rounds)
+        return _label_components(edges, nodes)
 
 
-def _label_components(edges: DataFrame, nodes: DataFrame | None, max_rounds: int) -> DataFrame:
+def _follow(parents: DataFrame) -> DataFrame:
+    """Replace each parent by the end of its chain; ends are nodes without a row of their own."""
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("_next"))
+        parents = _materialize(parents.join(above, "parent", "left")
+                               .select("node", F.coalesce("_next", "parent").alias("parent"),
+                                       F.col("_next").isNotNull().alias("_moved")))
+        moved = not parents.where("_moved").isEmpty()
+        parents = parents.select("node", "parent")
+        if not moved:
+            return parents
+
+
+def _label_components(edges: DataFrame, nodes: DataFrame | None) -> DataFrame:
     checkpoint_root(edges.sparkSession)
-    both = _materialize(
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst")).distinct())
-    all_nodes = both.select(F.col("src").alias("node"))
+    graph = _materialize(
+        edges.where("src <> dst")
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct())
+    labels = graph.select(F.explode(F.array("low", "high")).alias("node"))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = _materialize(all_nodes.distinct().select("node", F.col("node").alias("component")))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "component",
-                           F.lit(None).cast("string").alias("_old")))
-        # Every node has exactly one row from ``labels``, which carries its current label.
-        lowest = (labels.select("node", "component", F.col("component").alias("_old"))
-                  .unionByName(offered).groupBy("node")
-                  .agg(F.min("component").alias("component"), F.max("_old").alias("_old"))
-                  .persist())
-        hop = lowest.select(F.col("node").alias("_via"), F.col("component").alias("_hop"))
-        jumped = _materialize(
-            lowest.join(hop, F.col("component") == F.col("_via"), "left")
-            .select("node", F.least("component", F.coalesce("_hop", "component")).alias("component"),
-                    "_old"))
-        lowest.unpersist()
-        labels = jumped.select("node", "component")
-        if jumped.where(F.col("component") != F.col("_old")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+        labels = labels.unionByName(nodes.select("node"))
+    labels = labels.distinct().withColumn("component", F.col("node"))
+    while not graph.isEmpty():
+        parents = _follow(graph.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
+        for column in ("low", "high"):
+            step = parents.select(F.col("node").alias(column), F.col("parent").alias("_to"))
+            graph = (graph.join(step, column, "left")
+                     .withColumn(column, F.coalesce("_to", column)).drop("_to"))
+        graph = _materialize(
+            graph.where("low <> high")
+            .select(F.greatest("low", "high").alias("high"), F.least("low", "high").alias("low"))
+            .distinct())
+        step = parents.select(F.col("node").alias("component"), F.col("parent").alias("_to"))
+        labels = _materialize(labels.join(step, "component", "left")
+                              .select("node", F.coalesce("_to", "component").alias("component")))
+    return labels
