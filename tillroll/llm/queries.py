@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    lines,
     neighbours,
     packing,
     pages,
@@ -50,6 +51,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   tokenizer_path("byte_bpe_50k.json"), end_id=1)
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, with later copies of repeated runs of lines removed from their texts."""
+    return lines.remove_repeated_lines(table(spark, tables_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt without the fold that ``held_out`` marks."""
     docs = table(spark, tables_dir, "documents")

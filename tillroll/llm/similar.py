@@ -85,7 +85,9 @@ def jaccard(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
         member[owner[low:high], number[low:high] - at] = 1
         common += member @ member.T
     sizes = np.array([len(s) for s in sets], np.float32)
-    return common / (sizes[:, None] + sizes - common)
+    found = common / np.maximum(sizes[:, None] + sizes - common, 1)
+    np.fill_diagonal(found, 1)
+    return found
 
 
 def _in_cells(rows: DataFrame, key: str, size: Column, block: int) -> DataFrame:
