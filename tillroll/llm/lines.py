@@ -48,7 +48,8 @@ def _shortest_runs(rows: DataFrame, min_words: int) -> DataFrame:
         onwards = F.when(after >= min_words, run(0)).otherwise(onwards)
         backwards = F.when(before >= min_words, run(1 - length)).otherwise(backwards)
     runs = F.array_distinct(F.array_compact(F.array(onwards, backwards)))
-    return rows.select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.*")
+    return (rows.select("doc_id", runs.alias("runs"))
+            .select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
