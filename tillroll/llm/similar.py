@@ -64,10 +64,10 @@ def lowest_reachable(linked: np.ndarray) -> np.ndarray:
 
 def agreeing(signatures: np.ndarray, share: float) -> np.ndarray:
     """Pairs of rows that agree in at least ``share`` of their columns."""
-    same = np.zeros((len(signatures),) * 2, np.uint8)
-    for column in signatures.T:
-        same += column[:, None] == column
-    return same >= share * signatures.shape[1]
+    step = max(1, 100_000 // len(signatures))  # rows compared at once
+    same = [(signatures[at:at + step, None] == signatures).sum(axis=2)
+            for at in range(0, len(signatures), step)]
+    return np.concatenate(same) >= share * signatures.shape[1]
 
 
 def jaccard(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
