@@ -79,6 +79,26 @@ def test_ingest_resumes_after_partial_load(spark, scratch_dir):
     assert normalized(rows_of(receipts.read_ingested(spark, path))) == normalized(rows_of(rows))
 
 
+def test_ingest_picks_up_late_rows_of_loaded_days(spark, scratch_dir):
+    r = Tables(spark, tables_dir("sf0.001")).receipts()
+    path = os.path.join(scratch_dir, "by_day")
+    noon = r.where(F.col("receipt_scanned_at") < "2026-06-15 12:00:00")
+    receipts.ingest_receipts_by_scan_day(spark, noon, path)
+    receipts.ingest_receipts_by_scan_day(spark, r, path)
+    expected = normalized(rows_of(receipts.scan_day_rows(r)))
+    assert normalized(rows_of(receipts.read_ingested(spark, path))) == expected
+
+
+def test_change_merge_takes_in_later_uploads(spark, scratch_dir):
+    t = Tables(spark, tables_dir("sf0.001"))
+    table = os.path.join(scratch_dir, "current")
+    half = t.receipts().where(F.col("receipt_scanned_at") < "2026-01-01")
+    changes.merge_changes_into_table(spark, half, t.changes(), table)
+    merged = changes.merge_changes_into_table(spark, t.receipts(), t.changes(), table)
+    expected = changes.apply_receipt_changes(t.receipts(), t.changes())
+    assert normalized(rows_of(merged)) == normalized(rows_of(expected))
+
+
 def test_change_merge_is_idempotent_and_order_free(spark, scratch_dir):
     t = Tables(spark, tables_dir("sf0.01"))
     expected = normalized(rows_of(changes.apply_receipt_changes(t.receipts(), t.changes())))

@@ -98,19 +98,20 @@ def apply_receipt_changes(receipts: DataFrame, changes: DataFrame) -> DataFrame:
 
 def merge_changes_into_table(spark, receipts: DataFrame, changes: DataFrame,
                              table_path: str) -> DataFrame:
-    """Merge corrections into a stored current-receipts table.
+    """Merge uploads and corrections into a stored current-receipts table.
 
-    The table keeps the base receipts (``base``) and the deciding
-    correction per receipt (``state``). Each merge folds the new
-    corrections into the state and writes it as the next version folder.
+    The table keeps the latest upload (``base``) and the deciding correction
+    (``state``) per receipt. Each merge folds new uploads into the one and new
+    corrections into the other and writes both as the next version folders.
     Merging the same corrections again gives the same state; a merge that
     stopped half-way left an incomplete folder that readers ignore and the
     next run overwrites, so no correction is applied twice or skipped.
     """
     store = VersionedTable(spark, table_path)
-    base_path = store.path("base")
-    if not store.exists("base"):
-        latest_receipts(receipts).write.mode("overwrite").parquet(base_path)
+    stored = store.latest("base")
+    if stored is not None:
+        receipts = spark.read.parquet(stored).unionByName(receipts)
+    base_path = store.commit("base", latest_receipts(receipts))
     prior = store.latest("state")
     new_state = last_changes(changes) if prior is None else merge_last_changes(
         spark.read.parquet(prior), changes)

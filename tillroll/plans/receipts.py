@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import has_any
+from tillroll.functions import has_any, timestamp_literal
 from tillroll.operators import pick_per_key
 from tillroll.plans.base import Tables, with_keys
 from tillroll.session import checkpoint_root, work_dir
@@ -150,13 +150,13 @@ def _day_chunks(days, chunk_days):
         yield chunk
 
 
-def _loaded_days(spark, table_path: str) -> list[tuple[datetime.date, datetime.date]]:
-    """Day ranges recorded as fully written, from markers named ``<first>_<last>``."""
-    ranges = []
-    for name in fs.list_names(spark, f"{table_path}/_loaded"):
-        first, _, last = name.partition("_")
-        ranges.append((datetime.date.fromisoformat(first), datetime.date.fromisoformat(last)))
-    return ranges
+def _loaded_days(spark, table_path: str) -> dict[datetime.date, tuple[int, int]]:
+    """Row count and content digest of each day as it was last loaded."""
+    if not fs.exists(spark, f"{table_path}/_loaded"):
+        return {}
+    last = (spark.read.parquet(f"{table_path}/_loaded").groupBy("scan_day")
+            .agg(F.max(F.struct("load", "rows", "digest")).alias("last")))
+    return {r.scan_day: (r.last.rows, r.last.digest) for r in last.collect()}
 
 
 def ingest_receipts_by_scan_day(spark, receipts: DataFrame, table_path: str, days=None,
@@ -165,36 +165,38 @@ def ingest_receipts_by_scan_day(spark, receipts: DataFrame, table_path: str, day
 
     Days are loaded oldest first in chunks spanning up to ``chunk_days``
     days; each chunk is one Spark job that overwrites only its own day
-    partitions (dynamic partition overwrite), after which one marker naming
-    the chunk's first and last day is written to ``<table>/_loaded``. A
-    restarted load skips days inside marked ranges and resumes at the first
-    day not fully written. Passing ``days`` reloads exactly those days,
-    replacing their rows and nothing else, so the final table is the same
-    however often days are reloaded.
+    partitions (dynamic partition overwrite), after which the row count and
+    a content digest of its days are added to ``<table>/_loaded``. A later
+    load skips days that are unchanged since and loads all others, so it
+    resumes at the first day not fully written and picks up uploads that
+    arrived for days loaded before. Passing ``days`` reloads exactly those
+    days, replacing their rows and nothing else. A day without any source
+    rows left keeps its old ones.
 
     Rows are shuffled by (day, bucket) before writing, with one bucket per
     ``rows_per_file`` rows of the day, so every day is written as a few
     files of bounded size however the input files are laid out.
 
-    The row count per upload day (one small row per day) is the only thing
-    read back to the driver.
+    Only one small row per upload day is read back to the driver.
     """
     rows = scan_day_rows(receipts)
-    per_day = {r[0]: r[1] for r in rows.groupBy("scan_day").count().collect()}
+    part_of_hash = F.pmod(F.xxhash64(*INGESTED_COLUMNS), F.lit(1 << 31))
+    per_day = {r.scan_day: (r.rows, r.digest) for r in rows.groupBy("scan_day").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(part_of_hash).alias("digest")).collect()}
     if days is None:
         done = _loaded_days(spark, table_path)
-        todo = [d for d in sorted(per_day) if not any(a <= d <= b for a, b in done)]
+        todo = [d for d in sorted(per_day) if done.get(d) != per_day[d]]
     else:
         todo = sorted(days)
     for chunk in _day_chunks(todo, chunk_days):
-        start = datetime.datetime.combine(chunk[0], datetime.time())
-        end = datetime.datetime.combine(chunk[-1], datetime.time()) + datetime.timedelta(days=1)
+        start, end = chunk[0], chunk[-1] + datetime.timedelta(days=1)
         # One row per day of the chunk: at most chunk_days rows.
-        files = spark.createDataFrame(
-            [(d, max(1, -(-per_day.get(d, 0) // rows_per_file))) for d in chunk],
-            "scan_day date, _files long")
-        part = (rows.where((F.col("receipt_scanned_at") >= F.lit(start))
-                           & (F.col("receipt_scanned_at") < F.lit(end))
+        loading = spark.createDataFrame([(d, *per_day.get(d, (0, 0))) for d in chunk],
+                                        "scan_day date, rows long, digest long")
+        files = loading.select("scan_day", F.greatest(F.lit(1), F.ceil(F.col("rows") / rows_per_file))
+                               .alias("_files"))
+        part = (rows.where((F.col("receipt_scanned_at") >= timestamp_literal(start.isoformat()))
+                           & (F.col("receipt_scanned_at") < timestamp_literal(end.isoformat()))
                            & F.col("scan_day").isin(*chunk))
                 .join(F.broadcast(files), "scan_day")
                 .withColumn("_bucket", F.pmod(F.xxhash64("receipt_id", "receipt_scanned_at"),
@@ -203,8 +205,8 @@ def ingest_receipts_by_scan_day(spark, receipts: DataFrame, table_path: str, day
                 .drop("_bucket", "_files"))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("scan_day").parquet(table_path))
-        if days is None:
-            fs.touch(spark, f"{table_path}/_loaded/{chunk[0].isoformat()}_{chunk[-1].isoformat()}")
+        (loading.withColumn("load", F.unix_micros(F.current_timestamp())).coalesce(1)
+         .write.mode("append").parquet(f"{table_path}/_loaded"))
     return table_path
 
 
