@@ -32,9 +32,12 @@ def test_held_out_split_ignores_content(spark):
 
 def test_forecast_shape(spark):
     receipts = Tables(spark, tables_dir("sf0.01")).receipts()
-    out = forecasting.forecast_store_daily_revenue(receipts, horizon=28, top=5)
+    out = forecasting.forecast_store_daily_revenue(receipts, horizon=28, min_days=40)
     rows = out.collect()
-    assert len(rows) == 5 * 28
+    days = (with_keys(receipts).where("store_id is not null and purchase_time < '2027-01-01'")
+            .groupBy("store_id").agg(F.countDistinct(F.to_date("purchase_time")).alias("n")))
+    large = {r.store_id for r in days.where("n >= 40").collect()}
+    assert large and {r.store_id for r in rows} == large and len(rows) == 28 * len(large)
     assert {r.forecast_date for r in rows} == {datetime.date(2027, 1, 1) + datetime.timedelta(d)
                                                for d in range(28)}
     assert all(r.forecast >= 0 for r in rows)
@@ -43,7 +46,7 @@ def test_forecast_shape(spark):
 def test_forecast_beats_zero_in_backtest(spark):
     receipts = Tables(spark, tables_dir("sf0.1")).receipts()
     out = forecasting.forecast_store_daily_revenue(receipts, as_of="2026-11-01 00:00:00",
-                                                   horizon=28, top=5)
+                                                   horizon=28)
     actual = (with_keys(receipts)
               .where((F.col("purchase_time") >= "2026-11-01") & (F.col("purchase_time") < "2026-11-29"))
               .groupBy("store_id", F.to_date("purchase_time").alias("forecast_date"))
@@ -58,16 +61,14 @@ def test_clusters_cover_every_large_store(spark):
     t = Tables(spark, tables_dir("sf0.01"))
     out = clustering.cluster_stores_by_category_mix(t.receipts(), t.items(), k=4)
     counts = clustering.store_leaf_counts(t.receipts(), t.items())
-    large = counts.groupBy("store_id").agg(F.sum("lines").alias("n")).where("n >= 20").count()
     rows = out.collect()
-    assert len(rows) == large
+    assert len(rows) == counts.select("store_id").distinct().count()
     assert {r.cluster for r in rows} <= set(range(4))
 
 
-def test_mix_vectors_keep_every_line(spark):
-    t = Tables(spark, tables_dir("sf0.01"))
-    counts = clustering.store_leaf_counts(t.receipts(), t.items())
-    vectors = clustering.store_mix_vectors(counts, min_lines=20, max_leaves=10).collect()
-    assert vectors
-    assert all(abs(sum(v.features.toArray()) - 1.0) < 1e-9 for v in vectors)
-    assert all(len(v.features) == 11 for v in vectors)
+def test_mix_vectors_have_a_share_for_every_leaf(spark):
+    counts = spark.createDataFrame([("a", f"leaf {i}", 1) for i in range(300)] + [("b", "leaf 7", 3)],
+                                   "store_id string, leaf string, lines long")
+    rows = {r.store_id: r for r in clustering.store_mix_vectors(counts).collect()}
+    assert [round(300 * x, 6) for x in rows["a"].features] == [1.0] * 300
+    assert sorted(rows["b"].features)[-2:] == [0.0, 1.0] and rows["b"].store_lines == 3

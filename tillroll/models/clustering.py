@@ -10,8 +10,9 @@ row per leaf, never a row per line.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import leaf_category
@@ -31,37 +32,23 @@ def store_leaf_counts(receipts: DataFrame, items: DataFrame) -> DataFrame:
             .groupBy("store_id", "leaf").agg(F.sum(F.col("n") * F.col("copies")).alias("lines")))
 
 
-def store_mix_vectors(counts: DataFrame, min_lines: int = 20, max_leaves: int = 200) -> DataFrame:
-    """Leaf-share vectors per store: one dimension per common leaf plus one for the rest.
+def store_mix_vectors(counts: DataFrame) -> DataFrame:
+    """Leaf-share vectors of all stores with categorised lines, one dimension for each leaf.
 
-    The ``max_leaves`` commonest leaves get a dimension each; lines of all
-    other leaves share a final "other" dimension, so every store's shares
-    add up to one and no line is left out. Stores with fewer than
-    ``min_lines`` categorised lines are left out as too small to
-    characterise.
+    The shares are the mean of the leaves' one-hot vectors, weighted by lines.
     """
-    order = [F.col("t").desc(), F.col("leaf")]
-    # At most max_leaves rows, so the numbering window and the broadcast stay small.
-    vocab = (counts.groupBy("leaf").agg(F.sum("lines").alias("t"))
-             .orderBy(*order).limit(max_leaves)
-             .select("leaf", (F.row_number().over(Window.orderBy(*order)) - 1).alias("idx")))
-    totals = counts.groupBy("store_id").agg(F.sum("lines").alias("store_lines"))
-    shares = (counts.join(F.broadcast(vocab), "leaf", "left")
-              .join(totals.where(F.col("store_lines") >= min_lines), "store_id")
-              .groupBy("store_id", "store_lines",
-                       F.coalesce(F.col("idx"), F.lit(max_leaves)).alias("idx"))
-              .agg((F.sum("lines") / F.first("store_lines")).alias("share")))
-    per_store = shares.groupBy("store_id", "store_lines").agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "share"))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(max_leaves)),
-                        lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)))
-    return per_store.select("store_id", "store_lines", array_to_vector(dense).alias("features"))
+    named = counts.withColumn("_name", F.concat(F.lit("leaf "), "leaf"))  # a leaf may be empty text
+    indexed = StringIndexer(inputCol="_name", outputCol="idx").fit(named).transform(named)
+    encoder = OneHotEncoder(inputCol="idx", outputCol="one_hot", dropLast=False).fit(indexed)
+    return encoder.transform(indexed).groupBy("store_id").agg(
+        F.sum("lines").alias("store_lines"),
+        Summarizer.mean(F.col("one_hot"), F.col("lines").cast("double")).alias("features"))
 
 
 def cluster_stores_by_category_mix(receipts: DataFrame, items: DataFrame, k: int = 8,
-                                   seed: int = 7, min_lines: int = 20) -> DataFrame:
-    """Assign every store with enough lines to one of ``k`` category-mix clusters."""
-    vectors = store_mix_vectors(store_leaf_counts(receipts, items), min_lines).checkpoint()
+                                   seed: int = 7) -> DataFrame:
+    """Assign every store with categorised lines to one of ``k`` category-mix clusters."""
+    vectors = store_mix_vectors(store_leaf_counts(receipts, items).checkpoint()).checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("store_id", F.col("store_lines").alias("lines"),
                                            F.col("cluster").cast("int").alias("cluster"))

@@ -1,7 +1,6 @@
-"""Forecast daily spend of the largest stores.
+"""Forecast daily spend of large stores.
 
-For each of the ``top`` stores by spend over the last year, a small linear
-model is fitted to its daily totals (days without receipts count as zero):
+For each store with purchases on enough days, a small linear model is fitted to its daily totals (days without receipts count as zero):
 a level, a linear trend and a weekday profile, by least squares. The model
 then projects the next ``horizon`` days. Daily totals are aggregated by
 Spark first, so each store's fit sees at most one row per day (a bounded
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import timestamp_literal
-from tillroll.operators import top_rows
 from tillroll.plans.base import DEFAULT_AS_OF, Tables, with_keys
 from tillroll.session import ship_to_workers
 
@@ -38,11 +36,10 @@ def _design(days: np.ndarray, weekdays: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(days)), days, onehot])
 
 
-def fit_and_project(history: pd.DataFrame, start: datetime.date, horizon: int,
-                    history_days: int) -> pd.DataFrame:
+def fit_and_project(history: pd.DataFrame, start: datetime.date, horizon: int) -> pd.DataFrame:
     """Fit level + trend + weekday profile to one store's daily totals and project."""
     store = history["store_id"].iloc[0]
-    first = start - datetime.timedelta(days=history_days)
+    first = history["purchase_date"].min()
     calendar = pd.date_range(first, start - datetime.timedelta(days=1), freq="D")
     totals = (history.assign(purchase_date=pd.to_datetime(history["purchase_date"]))
               .set_index("purchase_date")["daily_total"].astype(float))
@@ -54,31 +51,28 @@ def fit_and_project(history: pd.DataFrame, start: datetime.date, horizon: int,
     tf = np.arange(len(calendar), len(calendar) + horizon, dtype=float)
     pred = np.maximum(_design(tf, future.weekday.to_numpy()) @ coef, 0.0)
     return pd.DataFrame({"store_id": store, "forecast_date": future.date, "forecast": pred,
-                         "history_days": int((totals.index >= pd.Timestamp(first)).sum())})
+                         "history_days": len(totals)})
 
 
 def forecast_store_daily_revenue(receipts: DataFrame, as_of: str | None = DEFAULT_AS_OF,
-                                 horizon: int = 28, top: int = 20,
-                                 history_days: int = 365) -> DataFrame:
-    """Daily spend forecasts for the next ``horizon`` days of the ``top`` stores."""
-    end = timestamp_literal(as_of)
-    start_ts = end - F.make_dt_interval(F.lit(history_days))
+                                 horizon: int = 28, min_days: int = 90) -> DataFrame:
+    """Daily spend forecasts for the next ``horizon`` days.
+
+    Covers every store with purchases on at least ``min_days`` days before
+    ``as_of`` and uses all of them. ``history_days`` is their number.
+    """
     daily = (with_keys(receipts)
-             .where(F.col("store_id").isNotNull() & (F.col("purchase_time") >= start_ts)
-                    & (F.col("purchase_time") < end))
+             .where(F.col("store_id").isNotNull() & (F.col("purchase_time") < timestamp_literal(as_of)))
              .groupBy("store_id", F.to_date("purchase_time").alias("purchase_date"))
              .agg(F.sum("receipt_total").cast("double").alias("daily_total")))
-    biggest = top_rows(daily.groupBy("store_id").agg(F.sum("daily_total").alias("t")),
-                       [F.col("t").desc_nulls_last(), F.col("store_id")], top)
+    large = daily.groupBy("store_id").count().where(F.col("count") >= min_days).select("store_id")
     start = (datetime.datetime.fromisoformat(as_of) if as_of
              else datetime.datetime.now(datetime.timezone.utc)).date()
-    return (daily.join(F.broadcast(biggest.select("store_id")), "store_id")
-            .groupBy("store_id")
-            .applyInPandas(lambda pdf: fit_and_project(pdf, start, horizon, history_days),
-                           FORECAST_SCHEMA))
+    return (daily.join(large, "store_id").groupBy("store_id")
+            .applyInPandas(lambda pdf: fit_and_project(pdf, start, horizon), FORECAST_SCHEMA))
 
 
 def forecast_store_daily_revenue_job(spark, tables_dir: str) -> DataFrame:
-    """28-day daily spend forecasts for the twenty largest stores."""
+    """28-day daily spend forecasts for every large store."""
     ship_to_workers(spark)
     return forecast_store_daily_revenue(Tables(spark, tables_dir).receipts())
