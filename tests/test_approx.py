@@ -81,7 +81,7 @@ def test_approx_top_barcodes(spark, data):
 def test_sample_is_repeatable_sub_multiset_within_law(spark):
     r = Tables(spark, tables_dir("sf0.1")).receipts()
     a = stores.sample_receipts_by_store(r)
-    b = stores.sample_receipts_by_store(r)
+    b = stores.sample_receipts_by_store(r.repartition(13, "user_id"))
     rows_a = sorted(map(tuple, a.collect()), key=str)
     assert rows_a == sorted(map(tuple, b.collect()), key=str)
     n = with_keys(r).where(F.col("store_id").isNotNull()).count()

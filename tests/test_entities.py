@@ -1,5 +1,7 @@
 """Store entity resolution against a plain union-find over the same rows."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
@@ -44,14 +46,16 @@ def test_entity_resolution_matches_union_find(spark):
     assert normalized(got) == normalized(_brute_force([row.asDict() for row in rows]))
 
 
-def test_connected_components_long_chain(spark):
-    # A path graph n0 - n1 - ... - n39 needs pointer jumping to settle quickly.
-    names = [f"n{i:02d}" for i in range(40)]
-    edges = spark.createDataFrame(list(zip(names[1:], names[:-1])), "src string, dst string")
+def test_connected_components_long_shuffled_chain_and_hub(spark):
+    names = [f"n{i:04d}" for i in range(4000)]
+    random.Random(1).shuffle(names)
+    hub = [("hub", f"spoke{i}") for i in range(500)]
+    edges = spark.createDataFrame([*zip(names[1:], names[:-1]), *hub], "src string, dst string")
     extra = spark.createDataFrame([("lonely",)], "node string")
     labels = dict(rows_of(connected_components(edges, extra)))
-    assert labels["lonely"] == "lonely"
-    assert {labels[n] for n in names} == {"n00"}
+    assert labels.pop("lonely") == "lonely"
+    assert {labels.pop(n) for n in names} == {"n0000"}
+    assert len(labels) == 501 and set(labels.values()) == {"hub"}
 
 
 def test_resolved_daily_totals_cover_ten_entities(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,14 +55,14 @@ def in_window(as_of: str | None = DEFAULT_AS_OF, num_months: int = DEFAULT_MONTH
               inclusive: bool = True) -> Column:
     """Purchase time at (or, when not ``inclusive``, after) the window start; no upper bound.
 
-    With a fixed ``as_of`` the raw purchase text is also compared with the
-    start as text, a condition every row in the window meets, so the scan
-    can skip Parquet row groups that end before the window.
+    The raw purchase text is also compared with the start as text, a
+    condition every row in the window meets, so the scan can skip Parquet row
+    groups that end before the window. Without ``as_of`` the current time is
+    read once, when the query is built.
     """
+    as_of = as_of or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     start = cutoff(as_of, num_months)
     exact = (F.col("purchase_time") >= start) if inclusive else (F.col("purchase_time") > start)
-    if as_of is None:
-        return exact
     return (F.col("receipt_purchase_date") >= F.lit(lookback_start_text(as_of, num_months))) & exact
 
 

@@ -30,12 +30,13 @@ def load_receipt_items(items: DataFrame) -> DataFrame:
 def orphan_receipt_items(items: DataFrame, receipts: DataFrame) -> DataFrame:
     """Lines that join to no receipt: no receipt id, or an id no receipt has.
 
-    An anti join against the distinct receipt ids keeps lines with a NULL
-    id, which are then labelled ``no_receipt_id``.
+    Lines without an id need no join. The others meet the receipt ids as they
+    are stored, so Spark can split the join where one id has very many lines.
     """
-    ids = receipts.select(F.col("receipt_id").alias("rewards_receipt_id")).distinct()
-    orphans = items.join(ids, "rewards_receipt_id", "left_anti")
-    return orphans.select(
+    ids = receipts.select(F.col("receipt_id").alias("rewards_receipt_id"))
+    known = F.col("rewards_receipt_id").isNotNull()
+    orphans = items.where(known).join(ids, "rewards_receipt_id", "left_anti")
+    return orphans.unionByName(items.where(~known)).select(
         "rewards_receipt_id", "item_index", "barcode", "category", "final_price",
         F.when(F.col("rewards_receipt_id").isNull(), F.lit("no_receipt_id"))
         .otherwise(F.lit("unknown_receipt")).alias("reason"))
@@ -62,9 +63,9 @@ def category_pair_counts(items: DataFrame) -> DataFrame:
     """Receipts containing both leaves, for every pair of distinct leaves.
 
     Each receipt's distinct leaf set is built first (bounded by the number
-    of distinct leaves, however many lines or copies the receipt has); its
-    pairs are generated in sorted order and counted with a map-side
-    combine before the shuffle.
+    of distinct leaves, however many lines or copies the receipt has). Its
+    pairs are generated one leaf at a time, never as one array, and counted
+    with a map-side combine before the shuffle.
     """
     leaves = (items.where(F.col("rewards_receipt_id").isNotNull() & F.col("category").isNotNull())
               .select("rewards_receipt_id", leaf_category("category").alias("leaf"))
@@ -72,13 +73,10 @@ def category_pair_counts(items: DataFrame) -> DataFrame:
     baskets = (leaves.groupBy("rewards_receipt_id")
                .agg(F.array_sort(F.collect_list("leaf")).alias("leaves"))
                .where(F.size("leaves") >= 2))
-    pairs = F.flatten(F.transform(
-        F.col("leaves"),
-        lambda a, i: F.transform(F.slice(F.col("leaves"), i + 2, F.size("leaves")),
-                                 lambda b: F.struct(a.alias("leaf_a"), b.alias("leaf_b")))))
-    exploded = baskets.select(F.explode(pairs).alias("p"))
-    return (exploded.groupBy(F.col("p.leaf_a").alias("leaf_a"), F.col("p.leaf_b").alias("leaf_b"))
-            .agg(F.count(F.lit(1)).alias("receipts")))
+    pairs = (baskets.select("leaves", F.posexplode("leaves").alias("i", "leaf_a"))
+             .select("leaf_a", F.explode(F.slice("leaves", F.col("i") + 2, F.size("leaves")))
+                     .alias("leaf_b")))
+    return pairs.groupBy("leaf_a", "leaf_b").agg(F.count(F.lit(1)).alias("receipts"))
 
 
 def category_pair_lift(items: DataFrame, min_receipts: int = 5) -> DataFrame:

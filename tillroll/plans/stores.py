@@ -217,19 +217,23 @@ def approx_receipt_total_quantiles(receipts: DataFrame, as_of: str | None = DEFA
 
 def receipt_total_outliers(receipts: DataFrame, as_of: str | None = DEFAULT_AS_OF,
                            num_months: int = DEFAULT_MONTHS, min_receipts: int = 30,
-                           z_limit: float = 4.0) -> DataFrame:
+                           z_limit: float = 4.0, salts: int = 16) -> DataFrame:
     """Receipts whose total exceeds their store's mean by more than ``z_limit`` std devs.
 
     Only stores with at least ``min_receipts`` eligible receipts and a
     positive population standard deviation are checked. The per-store
-    statistics are one row per store and join back on the store key.
+    statistics are repeated for each of ``salts`` shares of a store's
+    receipts, so a store with a large part of all receipts joins in as many
+    tasks.
     """
     rows = _with_totals(receipts, as_of, num_months)
     stats = (rows.groupBy("store_id")
              .agg(F.count(F.lit(1)).alias("_n"), F.avg("total").alias("store_mean"),
                   F.stddev_pop("total").alias("store_std"))
-             .where((F.col("_n") >= min_receipts) & (F.col("store_std") > 0)))
-    flagged = rows.join(stats, "store_id").where(
+             .where((F.col("_n") >= min_receipts) & (F.col("store_std") > 0))
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("receipt_id", "total"), F.lit(salts)).cast("int"))
+    flagged = salted.join(stats, ["store_id", "_salt"]).where(
         F.col("total") > F.col("store_mean") + F.lit(z_limit) * F.col("store_std"))
     return flagged.select(
         "receipt_id", "store_id", F.col("total").alias("receipt_total"), "store_mean", "store_std",
@@ -256,16 +260,17 @@ def repeat_consumers_by_store(receipts: DataFrame, as_of: str | None = DEFAULT_A
         .alias("repeat_share"))
 
 
-def approx_distinct_users_by_store_month(receipts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users_by_store_month(receipts: DataFrame, log_size: int = 12) -> DataFrame:
     """Receipts and approximate distinct consumers per store and month, all time.
 
-    HyperLogLog++ sketches merge map-side, so the cost does not grow with
-    the number of consumers of the busiest store.
+    Sketches merge map-side and stay small for the many small groups; a full
+    one has ``2 ** log_size`` registers, an error of about 1.6% at 12.
     """
     return (dated_stores(receipts)
             .groupBy("store_id", month_start("purchase_time").alias("month"))
             .agg(F.count(F.lit(1)).alias("receipts"),
-                 F.approx_count_distinct("user_id", rsd).alias("users_approx")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_size))),
+                            F.lit(0)).alias("users_approx")))
 
 
 SAMPLE_COLUMNS = ["receipt_id", "store_id", "store_name", "receipt_total", "receipt_purchase_date",
@@ -277,13 +282,15 @@ def sample_receipts_by_store(receipts: DataFrame, fraction: float = 0.01,
     """A repeatable Bernoulli sample of identifiable receipts for manual audit.
 
     Every row, repeats included, is kept independently with probability
-    ``fraction``; with one fraction for all stores each store's sample is a
-    binomial draw from its own rows, so the sample is stratified by store
-    without a per-store fraction table. The seeded sampler gives the same
-    rows on every run over the same input files.
+    ``fraction``, which draws from each store in proportion. The draw is a
+    seeded hash of the whole row and the number of its copy, so the same
+    rows give the same sample however they are stored and split.
     """
     keyed = with_keys(receipts).where(F.col("store_id").isNotNull()).select(*SAMPLE_COLUMNS)
-    return keyed.sample(withReplacement=False, fraction=fraction, seed=seed)
+    copies = (keyed.groupBy(*SAMPLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_copy", *SAMPLE_COLUMNS), F.lit(1 << 32))
+    return copies.where(drawn < int(fraction * (1 << 32))).select(*SAMPLE_COLUMNS)
 
 
 # Jobs over a folder of raw tables ------------------------------------------------
