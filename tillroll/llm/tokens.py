@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,6 +52,9 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._keep = keep
         self._known: dict[str, bytes | None] = {}
+        # How the vocabulary writes a word of plain letters after a space.
+        shown = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(" A"))[0][0]
+        self._before, self._lower = shown[:-1], shown[-1] == "a"
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Yield the packed ids of each text, in order; an empty text has none."""
@@ -64,6 +68,16 @@ class WordEncoder:
                 except TypeError:  # some space touches other white space
                     yield self._pack(text)
 
+    def _normal(self, text: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        return normalizer.normalize_str(text) if normalizer else text
+
+    def _merge(self, word: str) -> bytes:
+        """Ids of a word of ASCII letters, which needs no splitting before the merges."""
+        word = self._before + (word.lower() if self._lower else word)
+        ids = [token.id for token in self._tokenizer.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn(self, words: set[str]) -> None:
         if len(self._known) > self._keep:
             self._known.clear()
@@ -74,6 +88,9 @@ class WordEncoder:
         base = list((new.difference(ends) | set(ends.values()) | {".", ","}).difference(known))
         plain = [w for w in base if w and not w[0].isspace() and not w[-1].isspace()]
         known.update(dict.fromkeys(base))
+        letters = [w for w in plain if w.isascii() and w.isalpha()]
+        known.update(zip(letters, map(self._merge, letters)))
+        plain = [w for w in plain if known[w] is None]
         for i in range(0, len(plain), 1000):
             part = plain[i:i + 1000]
             encoded = self._tokenizer.encode([" " + w for w in part], is_pretokenized=True,
