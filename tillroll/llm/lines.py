@@ -22,6 +22,10 @@ def _name(*parts: Column) -> Column:
     return F.struct(F.xxhash64(F.lit(0), *parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\f\v"))
+
+
 def _shortest_runs(rows: DataFrame, min_words: int) -> DataFrame:
     """``doc_id``, ``start``, ``length`` and ``name`` of the shortest runs of ``min_words`` words.
 
@@ -63,13 +67,14 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "lines")
-    trimmed = F.regexp_replace("line", r"^\s+|\s+$", "")
     rows = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-            .select("doc_id", "position", trimmed.alias("line")).where("line <> ''")
+            .select("doc_id", "position", _trimmed(F.col("line")).alias("line")).where("line <> ''")
             .select("doc_id", "position", _name("line").alias("id"),
-                    F.size(F.split("line", r"\s+")).cast("long").alias("words"))
+                    # More words than needed make no difference, so counting stops there.
+                    F.size(F.split("line", r"\s+", min_words)).cast("long").alias("words"))
             .withColumn("line", F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))))
-    runs = _shortest_runs(rows, min_words)
+    _shortest_runs(rows, min_words).write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
     place = F.struct("doc_id", "start")
     repeated = (runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .where("first <> last").select("name", "first"))
@@ -86,7 +91,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
 
 def _text_without(lines: Column, gone: Column) -> Column:
     """Join lines again but for those whose number among the lines with words is in ``gone``."""
-    positions = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i)),
+    positions = F.filter(F.transform(lines, lambda line, i: F.when(_trimmed(line) != "", i)),
                          lambda i: i.isNotNull())
     removed = F.transform(gone, lambda number: F.get(positions, number - 1))
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
