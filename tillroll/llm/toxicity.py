@@ -116,7 +116,7 @@ def _fit_member(group: pd.DataFrame, prior: float) -> pd.DataFrame:
 
 
 def fit_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, members: int = 4,
-                 max_toxic: int = 3000, max_unlabelled: int = 24_000) -> LinearModel:
+                 max_toxic: int = 2000, max_unlabelled: int = 16_000) -> LinearModel:
     """Train on the texts of confirmed toxic documents and on unlabelled ones.
 
     ``docs`` has ``doc_id`` and ``text``, ``toxic`` the ``doc_id`` of
