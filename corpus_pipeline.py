@@ -19,15 +19,13 @@ from tillroll.session import work_dir
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the stored labels, scores as bad."""
     model = quality.fit_quality(docs, table(spark, tables_dir, "labels"))
-    good = quality.score_quality(docs, model).where("predicted = 1")
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi")
+    return quality.keep_good(docs, model)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the writing counts or read unlike well-rated ones."""
     trusted = table(spark, tables_dir, "labels").where("quality = 1")
-    verdicts = rules.apply_quality_rules(docs, rules.fit_trigram_ratios(docs, trusted))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return rules.keep_well_written(docs, rules.fit_trigram_ratios(docs, trusted))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

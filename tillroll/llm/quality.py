@@ -16,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.sampling import sample_keys
@@ -27,6 +27,8 @@ _CLASSES = {
     "digits": b"0123456789", "stops": b".?!", "commas": b",;:", "exclamations": b"!",
     "symbols": b"#$%&*+<=>@[]^_`{|}~\\/", "beyond_ascii": bytes(range(128, 256)),
 }
+#: Documents that score less count as bad.
+THRESHOLD = 0.3
 #: The measures of a text, in the order of ``measure_text``.
 MEASURES = (*_CLASSES, "words", "word_length", "distinct_words", "plain_words", "lines",
             "distinct_lines", "words_per_line")
@@ -156,7 +158,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> A
     return fit_additive(measures, rows.quality.to_numpy(float))
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.3) -> DataFrame:
+def quality_of(text: str, model: AdditiveModel) -> Column:
+    """Chance from 0 to 1 that a whole text is of good quality; a null text counts as empty."""
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        measures = np.array([measure_text(text) for text in texts], float)
+        return pd.Series(model.scores(measures.reshape(-1, len(MEASURES))))
+
+    return score(F.coalesce(text, F.lit("")))
+
+
+def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
     """Score every whole text: ``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted``.
 
     ``predicted`` is 1 from ``threshold`` on. A null or empty text is scored
@@ -164,13 +176,11 @@ def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.3)
     they occur.
     """
     ship_to_workers(docs.sparkSession)
+    return (docs.select("doc_id", quality_of("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                chance = model.scores(np.stack([measure_text(text) for text in batch.text]))
-                yield pd.DataFrame({"doc_id": batch.doc_id, "score": chance,
-                                    "predicted": (chance >= threshold).astype("int32")})
 
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(score, "doc_id long, score double, predicted int"))
+def keep_good(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose whole text scores ``threshold`` or more, with all columns."""
+    ship_to_workers(docs.sparkSession)
+    return docs.where(quality_of("text", model) >= threshold)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.sampling import sample_keys
@@ -84,8 +84,24 @@ def fit_trigram_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 2
     return np.log(special / general)
 
 
-def apply_quality_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = -0.25,
-                        min_words: int = 10, max_repeated: float = 0.2) -> DataFrame:
+def judge_text(text: str, ratios: np.ndarray, threshold: float = -0.25, min_words: int = 10,
+               max_repeated: float = 0.2) -> Column:
+    """Counts and verdict of a whole text as one struct; ``apply_quality_rules`` names its fields."""
+    shared = SparkSession.active().sparkContext.broadcast(ratios)  # one number for each bucket
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+    @F.pandas_udf(", ".join(f"{n} long" for n in names) + ", base_failed boolean, log_ratio double, kept boolean")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        counts = np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(names))
+        ratio = np.array([shared.value[hashed_trigrams(t)].mean() if t else 0.0 for t in texts], float)
+        failed = (counts[:, 0] < min_words) | (counts[:, 4] > max_repeated * counts[:, 0])
+        return pd.DataFrame({**dict(zip(names, counts.T)), "base_failed": failed, "log_ratio": ratio,
+                             "kept": ~failed & (ratio >= threshold)})
+
+    return judge(F.coalesce(text, F.lit("")))
+
+
+def apply_quality_rules(docs: DataFrame, ratios: np.ndarray, **limits: float) -> DataFrame:
     """Counts and verdict for every whole text.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
@@ -93,23 +109,15 @@ def apply_quality_rules(docs: DataFrame, ratios: np.ndarray, threshold: float =
     words, or more than ``max_repeated`` of them in repeated runs),
     ``log_ratio`` (mean over the text; 0 if it is empty) and ``kept``, which
     needs ``base_failed`` to be false and ``log_ratio`` to reach
-    ``threshold``. Words end at ASCII white space; a null text has none.
-    Repeated rows are judged alike.
+    ``threshold``. ``limits`` are those of ``judge_text``. Words end at ASCII
+    white space; a null text has none. Repeated rows are judged alike.
     """
     ship_to_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)  # one number for each bucket
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return (docs.select("doc_id", judge_text("text", ratios, **limits).alias("verdict"))
+            .select("doc_id", "verdict.*"))
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ratios = shared.value
-        for batch in batches:
-            counts = np.array([text_counts(t) for t in batch.text], np.int64).reshape(-1, len(names))
-            ratio = np.array([ratios[hashed_trigrams(t)].mean() if t else 0.0 for t in batch.text])
-            failed = (counts[:, 0] < min_words) | (counts[:, 4] > max_repeated * counts[:, 0])
-            yield pd.DataFrame({"doc_id": batch.doc_id, **dict(zip(names, counts.T)),
-                                "base_failed": failed, "log_ratio": ratio,
-                                "kept": ~failed & (ratio >= threshold)})
-
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(judge, "doc_id long, " + ", ".join(f"{n} long" for n in names)
-                         + ", base_failed boolean, log_ratio double, kept boolean"))
+
+def keep_well_written(docs: DataFrame, ratios: np.ndarray, **limits: float) -> DataFrame:
+    """The rows of ``docs`` whose text is kept by ``apply_quality_rules``, with all columns."""
+    ship_to_workers(docs.sparkSession)
+    return docs.where(judge_text("text", ratios, **limits)["kept"])

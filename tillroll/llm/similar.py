@@ -203,5 +203,8 @@ def _per_cell(rows: DataFrame, apply: Callable[[pd.DataFrame], pd.DataFrame], sc
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The document that names its group; all columns of ``docs`` stay as they are."""
-    return docs.join(groups.where("doc_id = group_id").select("doc_id"), "doc_id", "left_semi")
+    """Drop all documents but the one that names its group; the columns of ``docs`` stay as they are.
+
+    Rows without a ``doc_id`` stay.
+    """
+    return docs.join(groups.where("doc_id <> group_id").select("doc_id"), "doc_id", "left_anti")
