@@ -1,5 +1,6 @@
 """Report job, sinks, ingestion and correction merges write real folders."""
 
+import datetime
 import os
 
 import pytest
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 from tests.conftest import tables_dir
 from tests.util import normalized, rows_of
 from tillroll.plans import changes, jobs, receipts, reports
-from tillroll.plans.base import Tables
+from tillroll.plans.base import DEFAULT_AS_OF, Tables
 from tillroll.sources import write_report
 
 
 @pytest.mark.parametrize("fmt", ["json", "csv", "parquet", "JSON"])
 def test_run_report_writes_each_format(spark, scratch_dir, fmt):
     root = tables_dir("sf0.001")
-    out = jobs.run_report(spark, root, scratch_dir, "category_popularity_by_store", fmt)
+    out = jobs.run_report(spark, root, scratch_dir, "category_popularity_by_store", fmt, as_of=DEFAULT_AS_OF)
     assert out == os.path.join(scratch_dir, "category_popularity_by_store")
-    expected = reports.category_popularity_by_store_job(spark, root)
+    t = Tables(spark, root)
+    expected = reports.category_popularity_by_store(t.receipts(), t.items())
     schema = expected.schema
     if fmt == "json":
         back = spark.read.schema(schema).json(out)
@@ -38,6 +40,29 @@ def test_sink_refuses_to_overwrite(spark, scratch_dir):
         write_report(df, path, "json")
 
 
+def test_report_jobs_return_written_rows_in_order(spark):
+    rows = jobs.category_popularity_by_store_job(spark, tables_dir("sf0.001")).collect()
+    assert [(r.store_id, r.purchase_date, r["rank"]) for r in rows] == sorted(
+        (r.store_id, r.purchase_date, r["rank"]) for r in rows)
+    counts = [r["count"] for r in jobs.device_by_year_job(spark, tables_dir("sf0.001")).collect()]
+    assert counts == sorted(counts, reverse=True)
+
+
+def test_report_of_two_named_csv_files_as_of_now(spark, scratch_dir):
+    # Made-up receipts: one of this month, one of years ago.
+    today = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d 00:00:00.000")
+    uploads, lines = os.path.join(scratch_dir, "up.csv"), os.path.join(scratch_dir, "lines.csv")
+    with open(uploads, "w") as fh:
+        fh.write(f"receipt_id;store_address;receipt_purchase_date\nr1;1 Main St;{today}\n"
+                 "r2;1 Main St;2001-01-01 00:00:00.000\n")
+    with open(lines, "w") as fh:
+        fh.write('rewards_receipt_id;category\nr1;Food|Bread\nr1;""\nr1;\nr2;Food|Milk\n')
+    out = jobs.run_report(spark, "", scratch_dir, "category_popularity_by_store", input_format="csv",
+                          input_paths={"receipts": uploads, "receipt_items": lines}, input_options={"sep": ";"})
+    # The empty category counts as a leaf of its own, the missing one does not.
+    assert sorted(r.last_elm for r in spark.read.json(out).collect()) == ["", "Bread"]
+
+
 def test_unknown_report_is_an_error(spark, scratch_dir):
     with pytest.raises(ValueError):
         jobs.run_report(spark, tables_dir("sf0.001"), scratch_dir, "no_such_report")
@@ -52,7 +77,7 @@ def test_reports_read_csv_input_by_header_name(spark, scratch_dir):
     (raw.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(f"{csv_root}/receipts"))
     from_csv = reports.total_purchase_by_store(Tables(spark, csv_root, "csv").receipts())
-    from_parquet = reports.total_purchase_by_store_job(spark, root)
+    from_parquet = reports.total_purchase_by_store(Tables(spark, root).receipts())
     assert normalized(rows_of(from_csv)) == normalized(rows_of(from_parquet))
 
 

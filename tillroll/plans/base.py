@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,27 +18,38 @@ from tillroll.sources import read_changes, read_items, read_receipts, table_path
 
 # Reporting date of the report jobs when none is given: the close of 2026,
 # the last full year covered by the receipt tables. Pass as_of=None to
-# report as of the current time instead.
+# report as of the current time instead, as run_report does by default.
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
 DEFAULT_MONTHS = 12
 
 
 class Tables:
-    """The raw tables below one folder, opened lazily with declared schemas."""
+    """The raw tables below one folder, opened lazily with declared schemas.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    ``paths`` gives the file or folder of tables that lie elsewhere, by table
+    name; ``options`` go to Spark's reader.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 paths: dict[str, str] | None = None, options: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.paths = paths or {}
+        self.options = options or {}
+
+    def _open(self, read: Callable[..., DataFrame], name: str) -> DataFrame:
+        path = self.paths.get(name) or table_path(self.spark, self.root, name)
+        return read(self.spark, path, self.fmt, **self.options)
 
     def receipts(self) -> DataFrame:
-        return read_receipts(self.spark, table_path(self.root, "receipts"), self.fmt)
+        return self._open(read_receipts, "receipts")
 
     def items(self) -> DataFrame:
-        return read_items(self.spark, table_path(self.root, "receipt_items"), self.fmt)
+        return self._open(read_items, "receipt_items")
 
     def changes(self) -> DataFrame:
-        return read_changes(self.spark, table_path(self.root, "receipt_changes"), self.fmt)
+        return self._open(read_changes, "receipt_changes")
 
 
 def with_keys(receipts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tillroll.operators import pick_per_key
 from tillroll.plans.base import Tables
 from tillroll.plans.receipts import latest_receipts
 from tillroll.session import work_dir
+from tillroll.sources import stored_table
 from tillroll.sources.versioned import VersionedTable
 
 CHANGED_FIELDS = ["store_name", "store_address", "store_number", "store_phone", "receipt_total",
@@ -120,9 +121,9 @@ def merge_changes_into_table(spark, receipts: DataFrame, changes: DataFrame,
 
 
 def receipt_changes_validation_job(spark, tables_dir: str) -> DataFrame:
-    """Failed checks per correction row."""
+    """Failed checks per correction row, as written to a quarantine table."""
     t = Tables(spark, tables_dir)
-    return receipt_changes_validation(t.changes(), t.receipts())
+    return stored_table(receipt_changes_validation(t.changes(), t.receipts()), "bad-changes")
 
 
 def apply_receipt_changes_job(spark, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tillroll.plans.base import (
     in_window,
     with_keys,
 )
+from tillroll.sources import stored_table
 
 
 def load_receipt_items(items: DataFrame) -> DataFrame:
@@ -191,8 +192,8 @@ def top_categories_per_store(receipts: DataFrame, items: DataFrame,
 # Jobs over a folder of raw tables ------------------------------------------------
 
 def load_receipt_items_job(spark, tables_dir: str) -> DataFrame:
-    """Typed receipt lines with their leaf category."""
-    return load_receipt_items(Tables(spark, tables_dir).items())
+    """Typed receipt lines with their leaf category, as written."""
+    return stored_table(load_receipt_items(Tables(spark, tables_dir).items()), "receipt-items")
 
 
 def orphan_receipt_items_job(spark, tables_dir: str) -> DataFrame:

@@ -15,11 +15,17 @@ from tillroll.plans import reports
 from tillroll.plans.base import DEFAULT_AS_OF, DEFAULT_MONTHS, Tables
 from tillroll.session import work_dir
 from tillroll.sources import write_report
+from tillroll.sources.tables import CSV_NULL
 
-REPORT_NAMES = ("total_purchase_by_store", "category_popularity_by_store", "device_by_year")
+#: Sort columns of each report, and whether they ascend.
+REPORT_ORDER = {
+    "total_purchase_by_store": (["store_id", "receipt_purchase_date"], True),
+    "category_popularity_by_store": (["store_id", "purchase_date", "rank"], True),
+    "device_by_year": (["count"], False),
+}
 
 
-def build_report(tables: Tables, report: str, as_of: str | None = DEFAULT_AS_OF,
+def build_report(tables: Tables, report: str, as_of: str | None = None,
                  num_months: int = DEFAULT_MONTHS, dedupe_stores: bool = False,
                  keep_number_only: bool = False) -> DataFrame:
     """The lazy DataFrame of one named report.
@@ -35,21 +41,24 @@ def build_report(tables: Tables, report: str, as_of: str | None = DEFAULT_AS_OF,
                                                     keep_number_only=keep_number_only)
     if report == "device_by_year":
         return reports.device_by_year(tables.receipts(), as_of, num_months)
-    raise ValueError(f"unknown report {report!r}; expected one of {', '.join(REPORT_NAMES)}")
+    raise ValueError(f"unknown report {report!r}; expected one of {', '.join(REPORT_ORDER)}")
 
 
 def run_report(spark: SparkSession, tables_dir: str, output_dir: str,
                report: str = "total_purchase_by_store", output_format: str = "json",
-               num_months: int = DEFAULT_MONTHS, as_of: str | None = DEFAULT_AS_OF,
+               num_months: int = DEFAULT_MONTHS, as_of: str | None = None,
                input_format: str = "parquet", dedupe_stores: bool = False,
-               keep_number_only: bool = False) -> str:
-    """Run one report over the last ``num_months`` months and write it.
+               keep_number_only: bool = False, input_paths: dict[str, str] | None = None,
+               input_options: dict[str, str] | None = None) -> str:
+    """Run one report over the last ``num_months`` months before ``as_of`` (default: now) and write it.
 
+    The tables ``receipts`` and ``receipt_items`` lie in ``tables_dir``, or
+    where ``input_paths`` says by their names; ``input_options`` go to Spark's reader.
     The output folder is ``output_dir/<report>``; ``json`` writes JSON
     Lines, ``csv`` header-less CSV and any other format Parquet. Returns
     the folder written.
     """
-    tables = Tables(spark, tables_dir, input_format)
+    tables = Tables(spark, tables_dir, input_format, input_paths, input_options)
     df = build_report(tables, report, as_of, num_months, dedupe_stores, keep_number_only)
     return write_report(df, os.path.join(output_dir, report), output_format)
 
@@ -65,17 +74,48 @@ def read_report(spark: SparkSession, path: str, schema, output_format: str = "js
         return spark.read.schema(schema).json(path)
     if output_format == "csv":
         return (spark.read.schema(schema).option("ignoreLeadingWhiteSpace", "false")
-                .option("ignoreTrailingWhiteSpace", "false").csv(path))
+                .option("ignoreTrailingWhiteSpace", "false").option("nullValue", CSV_NULL).csv(path))
     return spark.read.parquet(path)
 
 
 def run_report_job(spark: SparkSession, tables_dir: str,
                    report: str = "total_purchase_by_store",
-                   output_format: str = "json") -> DataFrame:
-    """Run the default report job into a fresh folder and read the result back."""
-    out = run_report(spark, tables_dir, work_dir(spark, "reports"), report, output_format)
-    schema = build_report(Tables(spark, tables_dir), report).schema
-    return read_report(spark, out, schema, output_format)
+                   output_format: str = "json", as_of: str | None = DEFAULT_AS_OF,
+                   **options: bool) -> DataFrame:
+    """Write a report to a fresh folder and return the written rows in the report's order.
+
+    ``options`` are the corrections that ``build_report`` offers.
+    """
+    out = run_report(spark, tables_dir, work_dir(spark, "reports"), report, output_format,
+                     as_of=as_of, **options)
+    schema = build_report(Tables(spark, tables_dir), report, as_of, **options).schema
+    columns, ascending = REPORT_ORDER[report]
+    return read_report(spark, out, schema, output_format).orderBy(*columns, ascending=ascending)
+
+
+def total_purchase_by_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spend at the ten highest-grossing (store key, name) pairs, as written."""
+    return run_report_job(spark, tables_dir, "total_purchase_by_store")
+
+
+def total_purchase_by_store_deduped_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spend at the ten highest-grossing store keys, ranked by key alone, as written."""
+    return run_report_job(spark, tables_dir, "total_purchase_by_store", dedupe_stores=True)
+
+
+def category_popularity_by_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaf categories ranked per store and day (address or phone required), as written."""
+    return run_report_job(spark, tables_dir, "category_popularity_by_store")
+
+
+def category_popularity_keep_number_only_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category ranking that also keeps receipts identified by store number only, as written."""
+    return run_report_job(spark, tables_dir, "category_popularity_by_store", keep_number_only=True)
+
+
+def device_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumer devices per purchase year over the window, as written."""
+    return run_report_job(spark, tables_dir, "device_by_year")
 
 
 def sink_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:

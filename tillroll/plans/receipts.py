@@ -20,7 +20,7 @@ from tillroll.functions import has_any, timestamp_literal
 from tillroll.operators import pick_per_key
 from tillroll.plans.base import Tables, with_keys
 from tillroll.session import checkpoint_root, work_dir
-from tillroll.sources import fs, write_report
+from tillroll.sources import fs, stored_table, write_report
 
 LOADED_COLUMNS = ["receipt_id", "user_id", "store_name", "store_address", "store_number",
                   "store_phone", "receipt_total", "purchase_time", "receipt_scanned_at",
@@ -249,8 +249,8 @@ def receipt_total_reconciliation(receipts: DataFrame, items: DataFrame,
 # Jobs over a folder of raw tables ------------------------------------------------
 
 def load_receipts_job(spark, tables_dir: str) -> DataFrame:
-    """Typed receipts table."""
-    return load_receipts(Tables(spark, tables_dir).receipts())
+    """Typed receipts table, as written."""
+    return stored_table(load_receipts(Tables(spark, tables_dir).receipts()), "receipts")
 
 
 def clean_receipts_job(spark, tables_dir: str) -> DataFrame:
@@ -259,8 +259,10 @@ def clean_receipts_job(spark, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_receipts_job(spark, tables_dir: str) -> DataFrame:
-    """Failed checks per receipt row."""
-    return quarantine_bad_receipts(Tables(spark, tables_dir).receipts())
+    """Failed checks per receipt row, written apart from the clean receipts."""
+    folder = work_dir(spark, "checked-receipts")
+    bad, _ = split_bad_receipts(Tables(spark, tables_dir).receipts(), f"{folder}/quarantine", f"{folder}/clean")
+    return spark.read.parquet(bad)
 
 
 def duplicate_receipt_ids_job(spark, tables_dir: str) -> DataFrame:
@@ -287,8 +289,8 @@ def receipt_total_reconciliation_job(spark, tables_dir: str) -> DataFrame:
 
 
 def latest_receipts_job(spark, tables_dir: str) -> DataFrame:
-    """The latest upload of every receipt id."""
-    return latest_receipts(Tables(spark, tables_dir).receipts())
+    """The latest upload of every receipt id, as written."""
+    return stored_table(latest_receipts(Tables(spark, tables_dir).receipts()), "latest-receipts")
 
 
 def late_upload_summary_job(spark, tables_dir: str) -> DataFrame:

@@ -165,40 +165,3 @@ def top_stores_job(spark, tables_dir: str, as_of: str | None = DEFAULT_AS_OF,
                    num_months: int = DEFAULT_MONTHS, k: int = 10) -> DataFrame:
     """The ten highest-grossing store key and name pairs with their rank."""
     return top_stores(_tables(spark, tables_dir).receipts(), as_of, num_months, k)
-
-
-def total_purchase_by_store_job(spark, tables_dir: str, as_of: str | None = DEFAULT_AS_OF,
-                                num_months: int = DEFAULT_MONTHS) -> DataFrame:
-    """Daily spend at the ten highest-grossing (store key, name) pairs."""
-    return total_purchase_by_store(_tables(spark, tables_dir).receipts(), as_of, num_months)
-
-
-def total_purchase_by_store_deduped_job(spark, tables_dir: str,
-                                        as_of: str | None = DEFAULT_AS_OF,
-                                        num_months: int = DEFAULT_MONTHS) -> DataFrame:
-    """Daily spend at the ten highest-grossing store keys, ranked by key alone."""
-    return total_purchase_by_store(_tables(spark, tables_dir).receipts(), as_of, num_months,
-                                   dedupe_stores=True)
-
-
-def category_popularity_by_store_job(spark, tables_dir: str,
-                                     as_of: str | None = DEFAULT_AS_OF,
-                                     num_months: int = DEFAULT_MONTHS) -> DataFrame:
-    """Leaf categories ranked per store and day (address or phone required)."""
-    t = _tables(spark, tables_dir)
-    return category_popularity_by_store(t.receipts(), t.items(), as_of, num_months)
-
-
-def category_popularity_keep_number_only_job(spark, tables_dir: str,
-                                             as_of: str | None = DEFAULT_AS_OF,
-                                             num_months: int = DEFAULT_MONTHS) -> DataFrame:
-    """Category ranking that also keeps receipts identified by store number only."""
-    t = _tables(spark, tables_dir)
-    return category_popularity_by_store(t.receipts(), t.items(), as_of, num_months,
-                                        keep_number_only=True)
-
-
-def device_by_year_job(spark, tables_dir: str, as_of: str | None = DEFAULT_AS_OF,
-                       num_months: int = DEFAULT_MONTHS) -> DataFrame:
-    """Consumer devices per purchase year over the window."""
-    return device_by_year(_tables(spark, tables_dir).receipts(), as_of, num_months)

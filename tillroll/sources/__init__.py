@@ -1,6 +1,6 @@
 """Readers for the raw receipt tables and writers for reports."""
 
-from tillroll.sources.sinks import write_report
+from tillroll.sources.sinks import stored_table, write_report
 from tillroll.sources.tables import (
     CHANGES_SCHEMA,
     ITEMS_SCHEMA,
@@ -20,6 +20,7 @@ __all__ = [
     "read_items",
     "read_receipts",
     "read_table",
+    "stored_table",
     "table_path",
     "write_report",
 ]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillroll.session import work_dir
+
 REPORT_FORMATS = ("json", "csv", "parquet")
 
 
@@ -26,3 +28,8 @@ def write_report(df: DataFrame, path: str, fmt: str = "json", mode: str = "error
     else:
         writer.parquet(path)
     return path
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder of the shared work folder and return the stored rows."""
+    return df.sparkSession.read.parquet(write_report(df, work_dir(df.sparkSession, name), "parquet"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.session import use_utc
+from tillroll.sources import fs
 
 RECEIPTS_SCHEMA = T.StructType([
     T.StructField("receipt_id", T.StringType()),
@@ -55,12 +56,14 @@ CHANGES_SCHEMA = T.StructType([
 ])
 
 
-def table_path(root: str, name: str) -> str:
+#: Marks NULL where CSV text is read. No field holds it, so that ``""`` stays an empty string.
+CSV_NULL = "\u0000"
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of table ``name`` below ``root``: ``name.parquet`` when present, else ``name``."""
     file_path = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(file_path):
-        return file_path
-    return os.path.join(root, name)
+    return file_path if fs.exists(spark, file_path) else os.path.join(root, name)
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -82,17 +85,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet", **options) -> DataFrame:
     """Read one raw table with a declared schema, by column name.
 
-    Columnar formats are read with the declared schema so only the needed
-    columns are scanned. CSV is read as text with a header (an explicit CSV
-    schema would bind by position) and then cast by name.
+    Columnar files carry their types. CSV is read as text with a header (an
+    explicit CSV schema would bind by position) and then cast by name; an
+    empty field is NULL and ``""`` an empty string. ``options`` are those of
+    Spark's reader, such as ``escape`` or ``multiLine``.
     """
     use_utc(spark)
+    reader = spark.read
     if fmt == "csv":
-        reader = spark.read.option("header", "true").option("inferSchema", "false")
-        df = reader.options(**options).csv(path)
-        return _conform(df, schema)
-    df = spark.read.options(**options).format(fmt).load(path)
-    return _conform(df, schema)
+        reader = reader.options(header="true", inferSchema="false", nullValue=CSV_NULL)
+    return _conform(reader.options(**options).format(fmt).load(path), schema)
 
 
 def read_receipts(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
