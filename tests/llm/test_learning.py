@@ -75,3 +75,10 @@ def test_rules_keep_trusted_writing_and_drop_junk(spark):
     found = found.set_index("doc_id").kept
     assert all(found[i] == (i % 4 > 0) for i in range(400))
     assert not any(found[400 + i] for i in range(5))
+
+
+def test_rules_count_every_trusted_document(spark):
+    docs = documents(spark, [words(i, 60) for i in range(100)])
+    trusted = spark.range(50).withColumnRenamed("id", "doc_id")
+    more = trusted.union(spark.range(1000, 1_000_000))  # trusted as well, but without a text here
+    assert np.allclose(rules.fit_trigram_ratios(docs, more), rules.fit_trigram_ratios(docs, trusted))

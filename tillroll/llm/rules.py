@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.sampling import sample_keys
 from tillroll.session import ship_to_workers
 
 BUCKETS = 1 << 16
@@ -50,16 +49,14 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def fit_trigram_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000) -> np.ndarray:
+def fit_trigram_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of trusted text against the corpus, by bucket.
 
-    Counts the texts of all ``docs``; the trusted ones are about
-    ``max_trusted`` random rows of ``trusted`` (``doc_id``). Without any, all
-    ratios are 0.
+    Counts the texts of all ``docs``; the trusted ones are all those whose
+    ``doc_id`` is in ``trusted``. Without any, all ratios are 0.
     """
     ship_to_workers(docs.sparkSession)
-    chosen = (sample_keys(trusted.select("doc_id").distinct(), "doc_id", max_trusted)
-              .withColumn("trusted", F.lit(True)))
+    chosen = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((2, BUCKETS), np.int64)
@@ -73,7 +70,7 @@ def fit_trigram_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 2
         yield pd.DataFrame({"bucket": used, "corpus": counts[0, used], "trusted": counts[1, used]})
 
     summed = (docs.select("doc_id", "text").where("text is not null")
-              .join(F.broadcast(chosen), "doc_id", "left")  # at most about max_trusted ids
+              .join(chosen, "doc_id", "left")
               .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
               .mapInPandas(count, "bucket int, corpus long, trusted long")
               .groupBy("bucket").agg(F.sum("corpus"), F.sum("trusted")).toPandas().to_numpy())
