@@ -7,14 +7,19 @@ folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    centroids,
+    infilling,
     lines,
     neighbours,
     packing,
     pages,
+    personal,
     pieces,
     quality,
     rules,
@@ -25,6 +30,7 @@ from tillroll.llm import (
 from tillroll.llm.sampling import fold
 from tillroll.llm.tokens import tokenizer_path
 from tillroll.session import work_dir
+from tillroll.sources import stored_table
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -101,3 +107,40 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return neighbours.nearest_neighbours(table(spark, tables_dir, "embeddings"),
                                          F.col("vec_id") % 50 == 0)
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document, reordered for infilling, and of the text restored from that."""
+    done = infilling.reorder_for_infilling(table(spark, tables_dir, "documents"))
+    restored = infilling.restore_text(F.col("output"), F.col("form"))
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what needs no telling word, and all spans."""
+    kinds = ["email", "ip", "card", "phone"]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind))
+
+    found = personal.find_personal_data(table(spark, tables_dir, "documents")).withColumn(
+        "base", F.filter("spans", lambda s: s["certain"] & s["kind"].isin(*kinds)))
+    counts = [number(kind).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector, its squared distance from the centroid, and their sums."""
+    found, centres = centroids.cluster_vectors(table(spark, tables_dir, "embeddings"))
+    found = stored_table(found, "clusters")
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centres.tolist())]
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = (sums.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+            .crossJoin(found.agg(F.sum("distance").alias("inertia"))))  # one row for each cluster
+    return found.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
