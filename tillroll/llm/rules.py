@@ -56,7 +56,8 @@ def fit_trigram_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     ``doc_id`` is in ``trusted``. Without any, all ratios are 0.
     """
     ship_to_workers(docs.sparkSession)
-    chosen = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    # Trusted documents grow with the corpus, so their ids are dealt out with the texts at any size.
+    chosen = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)).hint("shuffle_hash")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((2, BUCKETS), np.int64)
