@@ -26,6 +26,11 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\f\v"))
 
 
+def _unspaced_words(line: str) -> Column:
+    """One word for every two characters of three bytes each, such as those of Chinese or Japanese."""
+    return F.floor((F.octet_length(line) - F.length(line)) / 4)
+
+
 def _shortest_runs(rows: DataFrame, min_words: int) -> DataFrame:
     """``doc_id``, ``start``, ``length`` and ``name`` of the shortest runs of ``min_words`` words.
 
@@ -59,8 +64,9 @@ def _shortest_runs(rows: DataFrame, min_words: int) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """Return ``docs`` with later copies of repeated runs of lines cut from ``text``.
 
-    A run of one or more lines counts if it has ``min_words`` words or more;
-    shorter repeats stay. Lines are compared without white space around them,
+    A run of one or more lines counts if it has ``min_words`` words or more, where
+    two characters of a script without spaces count as a word; shorter
+    repeats stay. An empty table gives no rows. Lines are compared without white space around them,
     and lines without words are skipped in comparisons and stay. All rows and
     columns stay; a text of which every line is a later copy becomes empty,
     a null text stays null. ``doc_id`` is taken to be unique and not null.
@@ -71,7 +77,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
             .select("doc_id", "position", _trimmed(F.col("line")).alias("line")).where("line <> ''")
             .select("doc_id", "position", _name("line").alias("id"),
                     # More words than needed make no difference, so counting stops there.
-                    F.size(F.split("line", r"\s+", min_words)).cast("long").alias("words"))
+                    F.greatest(F.size(F.split("line", r"\s+", min_words)), _unspaced_words("line")).cast("long")
+                    .alias("words"))
             .withColumn("line", F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))))
     _shortest_runs(rows, min_words).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
