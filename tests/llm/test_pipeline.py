@@ -10,8 +10,8 @@ def test_pipeline_packs_one_copy_of_every_clean_document(spark, scratch_dir):
     clean = ["\n".join(" ".join(draw.choices(known, k=12)) + "." for _ in range(8)) for _ in range(150)]
     notice = " ".join(draw.choices(known, k=15))
     junk = ["%$# ".join(draw.choices(known, k=60)).upper() for _ in range(80)]
-    clean[:20] = [text.replace("\n", " ") for text in clean[:20]]  # so that a near copy shares no line
-    near = [f"{text} {word}" for text, word in zip(clean[:20], known)]
+    clean[:10] = [text.replace("\n", " ") for text in clean[:10]]
+    near = [f"{text} {word}" for text, word in zip(clean[:20], known)]  # half of them share lines, half none
     texts = [*clean, *junk, *near, *ODD_TEXTS[:5]]
     texts[100], texts[101] = f"{texts[100]}\n{notice}", f"{texts[101]}\n{notice}"
     docs = documents(spark, texts)

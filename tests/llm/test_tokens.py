@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, words
-from tillroll.llm import packing, pieces, token_files
+from tillroll.llm import packing, pieces, token_files, tokens
 from tillroll.llm.tokens import tokenizer_path
 
 TEXTS = [*ODD_TEXTS, *(words(i, 20 * i) for i in range(60))]
@@ -96,3 +96,14 @@ def test_empty_tables_give_no_rows(spark, scratch_dir):
     assert pieces.encode_pieces(none, tokenizer_path("piece_bpe_32k.model")).isEmpty()
     files = token_files.write_token_files(none, f"{scratch_dir}/none", tokenizer_path("word_bpe_49k.json"), 2)
     assert token_files.read_token_files(files).isEmpty()
+
+
+def test_word_memory_stays_within_its_bound():
+    memory = tokens.WordMemory(most_bytes=200_000)
+    for i in range(200):
+        memory.make_room()
+        batch = {"often"} | {f"{i} {k}" + "x" * 1000 for k in range(50)}  # long words, as without spaces
+        new = memory.unknown(batch)
+        assert ("often" in new) == (i == 0)
+        memory.keep(dict.fromkeys(new, b"ids"))
+        assert batch <= memory.keys() and len(memory) + len(memory._older) < 500

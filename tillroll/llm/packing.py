@@ -23,6 +23,10 @@ from tillroll.session import ship_to_workers
 
 #: Documents packed together in one task.
 GROUP_DOCUMENTS = 8192
+#: Text packed together if the token ids are carried along, as these fill the memory of a task.
+GROUP_CHARS = 4_000_000
+#: Token ids leave a Python worker once so many bytes have gathered.
+FRAME_BYTES = 8_000_000
 
 _PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -73,26 +77,33 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``
     in the sequence, where pieces lie without gaps from 0; ``with_ids`` adds
     the token ``ids``. Repeated documents are packed as often as they occur;
-    an empty table gives no rows.
+    an empty table gives no rows. The pieces of a very long text go to many groups.
     """
     ship_to_workers(docs.sparkSession)
     groups = max(1, -(-docs.count() // group_documents))
+    if with_ids:
+        groups = max(groups, (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS)
     cut = _PIECE.replace("sequence_id long, offset long", "place int")
     extra = ", ids array<int>" if with_ids else ""
+    names = [column.split()[0] for column in (cut + extra).split(", ")]
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows = []
+            rows, gathered = [], 0
             for doc_id, packed in zip(batch.doc_id, encoder.encode(batch.text.tolist())):
                 packed += end
+                gathered += len(packed)
                 for start in range(0, len(packed), 4 * capacity):
                     piece = packed[start:start + 4 * capacity]
                     place = zlib.crc32(f"{doc_id} {start}".encode()) % groups
                     rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece),
                                  len(packed) // 4, place)
                                 + ((np.frombuffer(piece, "<i4"),) if with_ids else ()))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in (cut + extra).split(", ")])
+                if gathered > FRAME_BYTES:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, gathered = [], 0
+            yield pd.DataFrame(rows, columns=names)
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "start"], kind="stable", ignore_index=True)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tokens import slices
+from tillroll.llm.tokens import WordMemory, slices
 from tillroll.session import ship_to_workers
 
 #: Stands for a space in vocabulary pieces.
@@ -33,7 +33,7 @@ MARKER = "▁"
 class PieceEncoder:
     """Encodes texts with a merge-type sentencepiece model that keeps white space as it is."""
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         self.library = lib = SentencePieceProcessor(model_file=path)
@@ -46,8 +46,7 @@ class PieceEncoder:
             raise ValueError("a vocabulary piece spans words, which this encoder does not support")
         self._cost = {piece: -lib.get_score(i) for piece, i in self._ids.items()}
         self._bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self._keep = keep
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known = WordMemory()
 
     def merge(self, text: str) -> list[str]:
         """Merge the characters of ``text`` into vocabulary pieces, best pair first."""
@@ -81,14 +80,13 @@ class PieceEncoder:
         return tuple(found)
 
     def _learn(self, runs: set[str]) -> None:
-        if len(self._known) > self._keep:
-            self._known.clear()
-        new = list(runs.difference(self._known))
+        self._known.make_room()
+        new = list(self._known.unknown(runs))
         ids = [self._encode_run(MARKER + run) for run in new]
         for run, own, theirs in zip(new, ids, self.library.encode(new, num_threads=1)):
             if run and list(own) != theirs:  # the library has no ids for an empty text
                 raise ValueError(f"ids of {run!r} differ from the sentencepiece library")
-        self._known.update(zip(new, ids))
+        self._known.keep(dict(zip(new, ids)))
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """Yield the ids of each text, in order; an empty text has none."""

@@ -11,12 +11,13 @@ from __future__ import annotations
 import functools
 import os
 import struct
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 
 #: Texts are encoded in slices of about so many characters, which bounds the words held at once.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,21 +38,49 @@ def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
         yield run
 
 
+class WordMemory(dict):
+    """What has been worked out for words, in about twice ``most_bytes`` at most.
+
+    When the words met have filled ``most_bytes``, they become the older generation
+    and replace the last one; words that occur again move back from it.
+    """
+
+    def __init__(self, most_bytes: int = 32 << 20):
+        super().__init__()
+        self._most, self._held, self._older = most_bytes, 0, {}
+
+    def make_room(self) -> None:
+        """Forget the older generation if the present one is full."""
+        if self._held > self._most:
+            self._older, self._held = dict(self), 0
+            self.clear()
+
+    def unknown(self, words: set[str]) -> set[str]:
+        """The words for which nothing is remembered."""
+        new = words.difference(self)
+        known = self._older.keys() & new
+        self.keep({word: self._older[word] for word in known})
+        return new - known
+
+    def keep(self, found: dict) -> None:
+        self.update(found)
+        # An entry of a dictionary takes about 100 bytes beside its key and value.
+        self._held += sum(map(sys.getsizeof, found)) + sum(map(sys.getsizeof, found.values())) + 100 * len(found)
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file to ids packed as little-endian unsigned 32-bit.
 
-    Strings of special tokens inside a text count as ordinary text. At most
-    ``keep`` words are remembered; then the memory starts anew.
+    Strings of special tokens inside a text count as ordinary text.
     """
 
-    def __init__(self, path: str, keep: int = 2_000_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._keep = keep
-        self._known: dict[str, bytes | None] = {}
+        self._known = WordMemory()
         # How the vocabulary writes a word of plain letters after a space.
         shown = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(" A"))[0][0]
         self._before, self._lower = shown[:-1], shown[-1] == "a"
@@ -79,18 +108,17 @@ class WordEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._known) > self._keep:
-            self._known.clear()
         known = self._known
-        new = words.difference(known)
+        known.make_room()
+        new = known.unknown(words)
         # A final full stop or comma never joins the letters before it.
         ends = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()}
-        base = list((new.difference(ends) | set(ends.values()) | {".", ","}).difference(known))
+        base = new.difference(ends) | known.unknown({*ends.values(), ".", ","})
+        found = dict.fromkeys(base)
         plain = [w for w in base if w and not w[0].isspace() and not w[-1].isspace()]
-        known.update(dict.fromkeys(base))
         letters = [w for w in plain if w.isascii() and w.isalpha()]
-        known.update(zip(letters, map(self._merge, letters)))
-        plain = [w for w in plain if known[w] is None]
+        found.update(zip(letters, map(self._merge, letters)))
+        plain = [w for w in plain if found[w] is None]
         for i in range(0, len(plain), 1000):
             part = plain[i:i + 1000]
             encoded = self._tokenizer.encode([" " + w for w in part], is_pretokenized=True,
@@ -99,10 +127,11 @@ class WordEncoder:
             owner = np.array(encoded.word_ids, np.int64)
             cuts = np.searchsorted(owner, np.arange(len(part) + 1)) * 4
             packed = ids.tobytes()
-            known.update((w, packed[a:b]) for w, a, b in zip(part, cuts, cuts[1:]))
+            found.update((w, packed[a:b]) for w, a, b in zip(part, cuts, cuts[1:]))
+        known.keep(found)
         if ends:
             marks = {m: self._pack(m) for m in (".", ",")}
-            known.update((w, known[stem] + marks[w[-1]]) for w, stem in ends.items())
+            known.keep({w: known[stem] + marks[w[-1]] for w, stem in ends.items()})
 
     def _pack(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids

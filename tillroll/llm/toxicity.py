@@ -152,16 +152,18 @@ def fit_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, members: int =
 
 
 class _TokenWeights(dict):
-    """Weight of each token met so far."""
+    """Weight of each token met so far, but for long ones, which seldom recur."""
 
-    def __init__(self, weights: dict[str, float], keep: int = 800_000):
+    def __init__(self, weights: dict[str, float], keep: int = 400_000):
         super().__init__()
         self._weights, self._keep = weights, keep
 
     def __missing__(self, token: str) -> float:
-        if len(self) >= self._keep:
-            self.clear()
-        self[token] = found = sum(self._weights.get(f, 0.0) for f in word_features(token))
+        found = sum(self._weights.get(f, 0.0) for f in word_features(token))
+        if len(token) <= 50:
+            if len(self) >= self._keep:
+                self.clear()
+            self[token] = found
         return found
 
 
