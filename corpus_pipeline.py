@@ -15,6 +15,9 @@ from tillroll.llm.queries import table
 from tillroll.llm.tokens import tokenizer_path
 from tillroll.session import work_dir
 
+#: A remainder of a document under so many words is too short to stand alone.
+TORN_WORDS = 50
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the stored labels, scores as bad."""
@@ -29,8 +32,15 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut later copies of repeated runs of lines; every document stays, if only with an empty text."""
-    return lines.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut later copies of repeated runs of lines, and drop documents that were little else.
+
+    A document goes if nothing remains of its text, or under ``TORN_WORDS``
+    words that make up less than a fifth of it: the rest stands in earlier documents.
+    """
+    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
+    cut = lines.remove_repeated_lines(docs.withColumn("_words", words)).withColumn("_left", words)
+    torn = (F.col("_left") < TORN_WORDS) & (5 * F.col("_left") < F.col("_words"))
+    return cut.where(~torn).select(docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
