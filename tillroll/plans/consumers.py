@@ -1,8 +1,8 @@
-"""Consumer behaviour: spend summaries, shopping times and double submissions."""
+"""Consumer behaviour: spend summaries, shopping times, moves between chains and double submissions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.base import (
@@ -113,6 +113,43 @@ def consumer_cohort_retention_job(spark, tables_dir: str) -> DataFrame:
     return consumer_cohort_retention(Tables(spark, tables_dir).receipts())
 
 
+def chain_name(store_name: str = "store_name") -> Column:
+    """Retail chain: the store name before its ``#number``, in lower case; NULL when nothing is left."""
+    chain = F.lower(F.trim(F.substring_index(store_name, "#", 1)))
+    return F.when(chain != "", chain)
+
+
+def chain_switching(receipts: DataFrame) -> DataFrame:
+    """How often, and how soon, a purchase at one chain is followed by one at the same or another chain.
+
+    Each receipt id counts once. Purchases are put in order within each
+    consumer's days. A second, much smaller window links the last purchase of a
+    day to the first of the consumer's next one, so no task sorts all
+    purchases of a very busy consumer.
+    """
+    purchases = (with_keys(latest_receipts(receipts))
+                 .select("user_id", F.to_date("purchase_time").alias("day"),
+                         F.struct(F.col("purchase_time").alias("at"), "receipt_id", chain_name().alias("chain")).alias("visit"))
+                 .where(F.col("user_id").isNotNull() & F.col("day").isNotNull() & F.col("visit.chain").isNotNull()))
+    in_day = Window.partitionBy("user_id", "day").orderBy("visit.at", "visit.receipt_id")
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    within = purchases.select("visit", F.lead("visit").over(in_day).alias("next"))
+    days = purchases.groupBy("user_id", "day").agg(F.min("visit").alias("first"), F.max("visit").alias("visit"))
+    across = days.select("visit", F.lead("first").over(by_day).alias("next"))
+    waited = F.unix_micros("next.at") - F.unix_micros("visit.at")
+    moves = (within.unionByName(across).where(F.col("next").isNotNull())
+             .groupBy(F.col("visit.chain").alias("from_chain"), F.col("next.chain").alias("to_chain"))
+             .agg(F.count(F.lit(1)).alias("moves"), (F.avg(waited) / 86_400_000_000).alias("avg_days")))
+    return moves.select("from_chain", "to_chain", "moves",
+                        (F.col("moves") / F.sum("moves").over(Window.partitionBy("from_chain"))).alias("share"),
+                        "avg_days")
+
+
+def chain_switching_job(spark, tables_dir: str) -> DataFrame:
+    """Moves of consumers between retail chains."""
+    return chain_switching(Tables(spark, tables_dir).receipts())
+
+
 def consumer_spend_summary_job(spark, tables_dir: str) -> DataFrame:
     """Per-consumer spend summary from deduplicated receipts."""
     return consumer_spend_summary(Tables(spark, tables_dir).receipts())

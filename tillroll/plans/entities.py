@@ -16,6 +16,7 @@ from tillroll.operators.components import connected_components
 from tillroll.operators import top_rows
 from tillroll.session import checkpoint_root
 from tillroll.plans.base import DEFAULT_AS_OF, DEFAULT_MONTHS, Tables, in_window, money, with_keys
+from tillroll.sources import stored_table
 
 ID_KINDS = (("address", "store_address"), ("number", "store_number"), ("phone", "store_phone"))
 
@@ -81,6 +82,47 @@ def store_daily_totals_resolved(receipts: DataFrame, as_of: str | None = DEFAULT
             .agg(money("receipt_total").alias("daily_total"), F.count(F.lit(1)).alias("receipts")))
 
 
+MASTER_FIELDS = ["store_name", "store_address", "store_number", "store_phone", "store_city", "store_state"]
+
+
+def store_master(receipts: DataFrame) -> DataFrame:
+    """One record per real store with its usual name, address, number, phone, city and state.
+
+    Addresses that differ in case or outer spaces are one key, and so are phones that
+    differ in punctuation. Keys printed on one receipt belong to one store, and so do
+    keys connected through any chain of receipts. ``store`` is the smallest
+    of its keys. Equal printings are counted before they meet their store,
+    so a store with very many receipts is no burden to a single task.
+    """
+    checkpoint_root(receipts.sparkSession)
+    address = F.lower(F.trim("store_address"))
+    phone = F.regexp_replace("store_phone", "[^0-9]", "")
+    printed = (receipts.select(F.when(address != "", F.concat(F.lit("address:"), address)).alias("address"),
+                               F.when(phone != "", F.concat(F.lit("phone:"), phone)).alias("phone"), *MASTER_FIELDS)
+               .where(F.col("address").isNotNull() | F.col("phone").isNotNull())
+               .groupBy("address", "phone", *MASTER_FIELDS).agg(F.count(F.lit(1)).alias("rows")).checkpoint())
+    pairs = printed.select("address", "phone").distinct()
+    nodes = pairs.select(F.explode(F.array_compact(F.array("address", "phone"))).alias("node"))
+    labels = connected_components(
+        pairs.where("address is not null and phone is not null").select(F.col("address").alias("src"), F.col("phone").alias("dst")),
+        nodes)
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in MASTER_FIELDS])
+    values = (printed.withColumn("node", F.coalesce("address", "phone")).join(labels, "node")
+              .select(F.col("component").alias("store"), "rows", F.explode(fields).alias("of")).select("store", "rows", "of.*")
+              .groupBy("store", "field", "value").agg(F.sum("rows").alias("rows")))
+    best = F.struct((-F.col("rows")).alias("rows"), "value")
+    usual = [F.min(F.when((F.col("field") == c) & F.col("value").isNotNull(), best)).alias(c) for c in MASTER_FIELDS]
+    keys = labels.groupBy(F.col("component").alias("store")).agg(F.count(F.lit(1)).alias("keys"))
+    counted = F.sum(F.when(F.col("field") == MASTER_FIELDS[0], F.col("rows"))).alias("receipts")
+    return (values.groupBy("store").agg(*usual, counted).join(keys, "store")
+            .select("store", *[F.col(f"{c}.value").alias(c) for c in MASTER_FIELDS], "receipts", "keys"))
+
+
+def store_master_job(spark, tables_dir: str) -> DataFrame:
+    """The store master table, as written."""
+    return stored_table(store_master(Tables(spark, tables_dir).receipts()), "store-master")
+
+
 def store_entity_resolution_job(spark, tables_dir: str) -> DataFrame:
     """Identifier nodes with their store entity."""
     return store_entity_resolution(Tables(spark, tables_dir).receipts())

@@ -42,7 +42,7 @@ from tillroll.streaming.sources import (
 )
 
 
-def _start(spark: SparkSession, writer, checkpoint_dir: str, name: str, available_now: bool,
+def start_query(spark: SparkSession, writer, checkpoint_dir: str, name: str, available_now: bool,
            state_partitions: int | None = None) -> StreamingQuery:
     """Start a query with its checkpoint and trigger.
 
@@ -91,11 +91,11 @@ def stream_store_daily_totals(spark: SparkSession, landing_dir: str, output_dir:
         return b.select("store_id", "purchase_date", F.col("_sum").cast("double").alias("daily_total"),
                         "receipts")
 
-    totals = _start(spark, agg.writeStream.outputMode("update").foreachBatch(
+    totals = start_query(spark, agg.writeStream.outputMode("update").foreachBatch(
         upsert_by_batch(spark, table, "daily_totals", ["store_id", "purchase_date"], finish)),
         checkpoint_dir, "daily_totals", available_now, state_partitions)
     late = uploads.where(is_late()).drop("purchase_time", "store_id")
-    side = _start(spark, late.writeStream.format("parquet").outputMode("append")
+    side = start_query(spark, late.writeStream.format("parquet").outputMode("append")
                   .option("path", os.path.join(output_dir, "late_uploads")),
                   checkpoint_dir, "late_uploads", available_now, state_partitions)
     return [totals, side]
@@ -148,7 +148,7 @@ def stream_category_counts_by_store(spark: SparkSession, landing_dir: str, items
     agg = (heads.join(lines, "receipt_id")
            .groupBy("store_id", "last_elm", "purchase_date").agg(F.count(F.lit(1)).alias("count")))
     table = VersionedTable(spark, output_dir)
-    return [_start(spark, agg.writeStream.outputMode("update").foreachBatch(
+    return [start_query(spark, agg.writeStream.outputMode("update").foreachBatch(
         upsert_by_batch(spark, table, "category_counts", ["store_id", "last_elm", "purchase_date"])),
         checkpoint_dir, "category_counts", available_now, state_partitions)]
 
@@ -181,7 +181,7 @@ def stream_device_pairs_by_year(spark: SparkSession, landing_dir: str, output_di
                         device_name("consumer_user_agent").alias("device")).agg(
         F.count(F.lit(1)).alias("count"))
     table = VersionedTable(spark, output_dir)
-    return [_start(spark, agg.writeStream.outputMode("update").foreachBatch(
+    return [start_query(spark, agg.writeStream.outputMode("update").foreachBatch(
         upsert_by_batch(spark, table, "device_pairs", ["year", "device"])),
         checkpoint_dir, "device_pairs", available_now, state_partitions)]
 
@@ -219,7 +219,7 @@ def stream_hourly_receipt_counts(spark: SparkSession, landing_dir: str, output_d
                         F.size("_stores").cast("long").alias("stores"))
 
     table = VersionedTable(spark, output_dir)
-    return [_start(spark, agg.writeStream.outputMode("update").foreachBatch(
+    return [start_query(spark, agg.writeStream.outputMode("update").foreachBatch(
         upsert_by_batch(spark, table, "hourly", ["window_start"], finish)),
         checkpoint_dir, "hourly", available_now, state_partitions)]
 
@@ -270,7 +270,7 @@ def stream_dedupe_receipts(spark: SparkSession, landing_dir: str, output_dir: st
         *[f.name for f in RECEIPTS_SCHEMA.fields])
     first = uploads.groupBy("receipt_id").applyInPandasWithState(
         _first_upload, RECEIPTS_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return [_start(spark, first.writeStream.format("parquet").outputMode("append")
+    return [start_query(spark, first.writeStream.format("parquet").outputMode("append")
                    .option("path", os.path.join(output_dir, "receipts")),
                    checkpoint_dir, "first_uploads", available_now, state_partitions)]
 
@@ -310,7 +310,7 @@ def stream_apply_receipt_changes(spark: SparkSession, base_receipts: DataFrame,
                           lambda: _deciding(table, batch_id))
 
     feed = receipt_change_feed(spark, changes_landing_dir, max_files_per_trigger)
-    return [_start(spark, feed.writeStream.foreachBatch(merge), checkpoint_dir, "changes",
+    return [start_query(spark, feed.writeStream.foreachBatch(merge), checkpoint_dir, "changes",
                    available_now, state_partitions)]
 
 
@@ -351,7 +351,7 @@ def stream_late_receipts_quarantine(spark: SparkSession, landing_dir: str, outpu
                               state_partitions: int | None = None) -> list[StreamingQuery]:
     """Append late or unreadable uploads to ``<output>/quarantine`` exactly once."""
     uploads = receipt_uploads(spark, landing_dir, max_files_per_trigger)
-    return [_start(spark, quarantine_rows(uploads).writeStream.format("parquet").outputMode("append")
+    return [start_query(spark, quarantine_rows(uploads).writeStream.format("parquet").outputMode("append")
                    .option("path", os.path.join(output_dir, "quarantine")),
                    checkpoint_dir, "quarantine", available_now, state_partitions)]
 
