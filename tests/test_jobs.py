@@ -150,3 +150,13 @@ def test_split_bad_receipts_keeps_every_row_once(spark, scratch_dir):
     assert good.count() + failing == r.count()
     assert good.where(F.col("purchase_time").isNull() | F.col("store_id").isNull()
                       | F.col("receipt_total").isNull()).count() == 0
+
+
+def test_reloading_a_day_without_rows_empties_it(spark, scratch_dir):
+    r = Tables(spark, tables_dir("sf0.001")).receipts()
+    day = r.agg(F.max(F.to_date("receipt_scanned_at"))).first()[0]
+    path = f"{scratch_dir}/by-day"
+    receipts.ingest_receipts_by_scan_day(spark, r, path)
+    rest = r.where(F.to_date("receipt_scanned_at") != day)
+    receipts.ingest_receipts_by_scan_day(spark, rest, path, days=[day])
+    assert receipts.read_ingested(spark, path).count() == rest.count() < r.count()

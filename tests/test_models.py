@@ -2,10 +2,12 @@
 
 import datetime
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
-from tillroll.models import categories, clustering, forecasting
+from tillroll.models import categories, clustering, forecasting, recommendations
 from tillroll.plans.base import Tables, with_keys
 
 
@@ -72,3 +74,41 @@ def test_mix_vectors_have_a_share_for_every_leaf(spark):
     rows = {r.store_id: r for r in clustering.store_mix_vectors(counts).collect()}
     assert [round(300 * x, 6) for x in rows["a"].features] == [1.0] * 300
     assert sorted(rows["b"].features)[-2:] == [0.0, 1.0] and rows["b"].store_lines == 3
+
+
+def test_one_mistyped_year_hardly_changes_a_forecast():
+    days = [datetime.date(2026, 1, 1) + datetime.timedelta(d) for d in range(0, 360, 2)]
+    history = pd.DataFrame({"store_id": "s", "purchase_date": days, "daily_total": [30.0 + d.day for d in days]})
+    start = datetime.date(2027, 1, 1)
+    plain = forecasting.fit_and_project(history, start, 28)
+    stray = pd.DataFrame({"store_id": ["s"], "purchase_date": [datetime.date(2004, 6, 1)], "daily_total": [25.0]})
+    mixed = forecasting.fit_and_project(pd.concat([history, stray]), start, 28)
+    assert np.allclose(plain.forecast, mixed.forecast)
+    assert abs(mixed.forecast.mean() - history.daily_total.tail(45).sum() / 90) < 3
+
+
+def test_recommendations_are_new_and_nearly_as_good_as_the_most_bought(spark, scratch_dir):
+    t = Tables(spark, tables_dir("sf0.01"))
+    found = recommendations.train_and_recommend(spark, t.receipts(), t.items(), scratch_dir).toPandas()
+    bought = spark.read.parquet(f"{scratch_dir}/bought").toPandas()
+    assert set(found.user_id) == set(bought.user_id)
+    assert not set(zip(found.user_id, found.barcode)) & set(zip(bought.user_id, bought.barcode))
+    assert (found.groupby("user_id").barcode.nunique() == 10).all()
+    hits = {r.method: r.hits for r in spark.read.parquet(f"{scratch_dir}/hits").collect()}
+    assert hits["recommended"] >= 0.8 * hits["most bought"] > 0
+
+
+def test_recommendations_follow_departments_and_run_out(spark, scratch_dir):
+    # Made-up purchases: half of the consumers buy tea (t...), the others soap (s...), everyone bread.
+    bought = [(f"{kind}{u}", f"{kind}{(u + i) % 12}") for kind in "ts" for u in range(12) for i in range(6)]
+    bought += [(f"{kind}{u}", "bread") for kind in "ts" for u in range(12)]
+    bought += [("all", b) for b in {b for _, b in bought} - {"t3"}]
+    items = spark.createDataFrame([(b, {"t": "Tea|Any", "s": "Soap"}.get(b[0], "Food")) for _, b in bought],
+                                  "barcode string, category string")
+    pairs = spark.createDataFrame(bought, "user_id string, barcode string")
+    products, habits = recommendations.fit_recommender(pairs, items, scratch_dir)
+    assert sorted(products.toPandas().place) == list(range(1, 26))
+    found = recommendations.recommend_products(pairs, products, habits, k=6, steadiness=2.0).toPandas()
+    assert found[found.user_id == "all"].barcode.tolist() == ["t3"]
+    for user, own in found[found.user_id != "all"].groupby("user_id"):
+        assert own["rank"].tolist() == list(range(1, 7)) and set(own.barcode.str[0]) == {user[0]}

@@ -66,3 +66,25 @@ def test_repartitioning_input_changes_nothing(spark):
     shuffled = normalized(rows_of(reports.category_popularity_by_store(
         r.repartition(7), i.repartition(13, "category"))))
     assert base == shuffled
+
+
+def test_purchase_day_year_and_window_of_single_receipts(spark):
+    texts = ["2024-02-29 23:59:59.999", "2026-01-01 00:00:00.000", "2025-12-31 23:59:59.999", "2026-13-01 00:00:00.000", None]
+    r = spark.createDataFrame([(str(i), None, None, None, t) for i, t in enumerate(texts)],
+                              "receipt_id string, store_address string, store_number string, store_phone string, "
+                              "receipt_purchase_date string")
+    days = {x.receipt_id: str(x.purchase_day) for x in steps.purchase_day(r).collect()}
+    assert days == {"0": "2024-02-29", "1": "2026-01-01", "2": "2025-12-31", "3": "None", "4": "None"}
+    years = {x.receipt_id: x.year for x in steps.purchase_year(r).collect()}
+    assert years == {"0": 2024, "1": 2026, "2": 2025, "3": None, "4": None}
+    inside = {x.receipt_id: x.in_window for x in steps.lookback_months(r, "2027-01-01 00:00:00", 12).collect()}
+    assert inside == {"0": False, "1": True, "2": False, "3": False, "4": False}
+
+
+def test_category_parts_and_leaf_of_single_lines(spark):
+    paths = ["Food|Snacks|Chips", "Soap", "Food|", "", None, " Food | Milk "]
+    i = spark.createDataFrame([(n, p) for n, p in enumerate(paths)], "item_index int, category string")
+    parts = {x.item_index: x.category_parts for x in steps.split_category_path(i).collect()}
+    assert parts == {0: ["Food", "Snacks", "Chips"], 1: ["Soap"], 2: ["Food", ""], 3: [""], 4: None, 5: [" Food ", " Milk "]}
+    leaves = {x.item_index: x.last_elm for x in steps.filter_categorized_items(i).collect()}
+    assert leaves == {0: "Chips", 1: "Soap", 2: "", 3: "", 5: " Milk "}

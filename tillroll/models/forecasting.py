@@ -21,6 +21,10 @@ from tillroll.functions import timestamp_literal
 from tillroll.plans.base import DEFAULT_AS_OF, Tables, with_keys
 from tillroll.session import ship_to_workers
 
+#: Days before so long a pause without purchases say nothing about a store's present trade;
+#: most of them come from mistyped purchase years.
+LONGEST_PAUSE_DAYS = 365
+
 FORECAST_SCHEMA = T.StructType([
     T.StructField("store_id", T.StringType()),
     T.StructField("forecast_date", T.DateType()),
@@ -39,7 +43,8 @@ def _design(days: np.ndarray, weekdays: np.ndarray) -> np.ndarray:
 def fit_and_project(history: pd.DataFrame, start: datetime.date, horizon: int) -> pd.DataFrame:
     """Fit level + trend + weekday profile to one store's daily totals and project."""
     store = history["store_id"].iloc[0]
-    first = history["purchase_date"].min()
+    days = pd.to_datetime(history["purchase_date"]).sort_values()
+    first = days[days.diff().dt.days.fillna(np.inf) > LONGEST_PAUSE_DAYS].iloc[-1]
     calendar = pd.date_range(first, start - datetime.timedelta(days=1), freq="D")
     totals = (history.assign(purchase_date=pd.to_datetime(history["purchase_date"]))
               .set_index("purchase_date")["daily_total"].astype(float))
@@ -59,7 +64,8 @@ def forecast_store_daily_revenue(receipts: DataFrame, as_of: str | None = DEFAUL
     """Daily spend forecasts for the next ``horizon`` days.
 
     Covers every store with purchases on at least ``min_days`` days before
-    ``as_of`` and uses all of them. ``history_days`` is their number.
+    ``as_of``; ``history_days`` is their number. The fit starts after the last
+    pause of more than ``LONGEST_PAUSE_DAYS`` days.
     """
     daily = (with_keys(receipts)
              .where(F.col("store_id").isNotNull() & (F.col("purchase_time") < timestamp_literal(as_of)))

@@ -170,8 +170,8 @@ def ingest_receipts_by_scan_day(spark, receipts: DataFrame, table_path: str, day
     load skips days that are unchanged since and loads all others, so it
     resumes at the first day not fully written and picks up uploads that
     arrived for days loaded before. Passing ``days`` reloads exactly those
-    days, replacing their rows and nothing else. A day without any source
-    rows left keeps its old ones.
+    days, replacing their rows and nothing else; readers pass over a day
+    whose last load found no rows.
 
     Rows are shuffled by (day, bucket) before writing, with one bucket per
     ``rows_per_file`` rows of the day, so every day is written as a few
@@ -212,7 +212,9 @@ def ingest_receipts_by_scan_day(spark, receipts: DataFrame, table_path: str, day
 
 def read_ingested(spark, table_path: str) -> DataFrame:
     """The ingested table with ``scan_day`` as its first column."""
-    return spark.read.parquet(table_path).select(*INGESTED_COLUMNS)
+    emptied = [day for day, (rows, _) in _loaded_days(spark, table_path).items() if rows == 0]
+    rows = spark.read.parquet(table_path).select(*INGESTED_COLUMNS)
+    return rows.where(~F.col("scan_day").isin(*emptied)) if emptied else rows
 
 
 def receipt_total_reconciliation(receipts: DataFrame, items: DataFrame,
