@@ -106,4 +106,4 @@ def test_word_memory_stays_within_its_bound():
         new = memory.unknown(batch)
         assert ("often" in new) == (i == 0)
         memory.keep(dict.fromkeys(new, b"ids"))
-        assert batch <= memory.keys() and len(memory) + len(memory._older) < 500
+        assert batch <= memory.recent.keys() and len(memory.recent) + len(memory._older) < 500

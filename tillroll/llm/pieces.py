@@ -94,7 +94,7 @@ class PieceEncoder:
             runs = [self._runs(text) for text in part]
             self._learn(set(chain.from_iterable(runs)))
             for own in runs:
-                yield list(chain.from_iterable(map(self._known.__getitem__, own)))
+                yield list(chain.from_iterable(map(self._known.recent.__getitem__, own)))
 
     @staticmethod
     def _runs(text: str) -> list[str]:

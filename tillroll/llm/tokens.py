@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Texts are encoded in slices of about so many characters, which bounds the words held at once.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 2_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,32 +38,32 @@ def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
         yield run
 
 
-class WordMemory(dict):
+class WordMemory:
     """What has been worked out for words, in about twice ``most_bytes`` at most.
 
-    When the words met have filled ``most_bytes``, they become the older generation
-    and replace the last one; words that occur again move back from it.
+    ``recent`` holds the words met lately. When they have filled ``most_bytes``, they
+    become the older generation and replace the last one; words that occur
+    again move back from it.
     """
 
-    def __init__(self, most_bytes: int = 32 << 20):
-        super().__init__()
+    def __init__(self, most_bytes: int = 128 << 20):
+        self.recent: dict = {}
         self._most, self._held, self._older = most_bytes, 0, {}
 
     def make_room(self) -> None:
         """Forget the older generation if the present one is full."""
         if self._held > self._most:
-            self._older, self._held = dict(self), 0
-            self.clear()
+            self._older, self.recent, self._held = self.recent, {}, 0
 
     def unknown(self, words: set[str]) -> set[str]:
         """The words for which nothing is remembered."""
-        new = words.difference(self)
-        known = self._older.keys() & new
-        self.keep({word: self._older[word] for word in known})
-        return new - known
+        new = words.difference(self.recent)
+        known = {word: self._older[word] for word in new if word in self._older}
+        self.keep(known)
+        return new.difference(known)
 
     def keep(self, found: dict) -> None:
-        self.update(found)
+        self.recent.update(found)
         # An entry of a dictionary takes about 100 bytes beside its key and value.
         self._held += sum(map(sys.getsizeof, found)) + sum(map(sys.getsizeof, found.values())) + 100 * len(found)
 
@@ -90,7 +90,7 @@ class WordEncoder:
         for run in slices(texts):
             words = [text.split(" ") for text in run]
             self._learn({w for parts in words for w in parts[1:]})
-            known = self._known
+            known = self._known.recent
             for text, parts in zip(run, words):
                 try:
                     yield self._pack(parts[0]) + b"".join(map(known.__getitem__, parts[1:]))
@@ -131,7 +131,7 @@ class WordEncoder:
         known.keep(found)
         if ends:
             marks = {m: self._pack(m) for m in (".", ",")}
-            known.keep({w: known[stem] + marks[w[-1]] for w, stem in ends.items()})
+            known.keep({w: known.recent[stem] + marks[w[-1]] for w, stem in ends.items()})
 
     def _pack(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
