@@ -10,7 +10,7 @@ from tests.util import duckdb_rows, normalized, rows_of
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "tillroll", "plans", "sql")
 MODULES = ["reports", "stores", "receipts", "items", "devices", "consumers", "products", "steps", "jobs",
-           "changes", "entities", "history", "retention"]
+           "changes", "entities", "history", "retention", "facts", "chains", "nowcast", "profile"]
 NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 

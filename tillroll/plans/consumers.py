@@ -1,4 +1,4 @@
-"""Consumer behaviour: spend summaries, shopping times, moves between chains and double submissions."""
+"""Consumer behaviour: spend, shopping times, repurchases, moves between chains and double submissions."""
 
 from __future__ import annotations
 
@@ -145,6 +145,34 @@ def chain_switching(receipts: DataFrame) -> DataFrame:
                         "avg_days")
 
 
+def repurchase_cycles(receipts: DataFrame, items: DataFrame, as_of: str = DEFAULT_AS_OF,
+                      min_days: int = 3) -> DataFrame:
+    """How often each consumer buys a product again, and when the next purchase is due.
+
+    Several purchases on one day count once. A consumer and product
+    have at most one row per day when their days are put in order. Pairs with fewer
+    than ``min_days`` purchase days show no cycle and are left out.
+    """
+    bought = (with_keys(receipts)
+              .where(F.col("user_id").isNotNull() & (F.col("purchase_time") < F.lit(as_of).cast("timestamp")))
+              .select("receipt_id", "user_id", F.to_date("purchase_time").alias("day")).distinct())
+    lines = (items.where(F.col("barcode").isNotNull())
+             .select(F.col("rewards_receipt_id").alias("receipt_id"), "barcode").distinct())
+    days = bought.join(lines, "receipt_id").select("user_id", "barcode", "day").distinct()
+    before = F.lag("day").over(Window.partitionBy("user_id", "barcode").orderBy("day"))
+    cycles = (days.withColumn("gap", F.date_diff("day", before)).groupBy("user_id", "barcode")
+              .agg(F.count(F.lit(1)).alias("purchase_days"), F.max("day").alias("last_purchase"),
+                   F.percentile("gap", 0.5).alias("median_gap"))
+              .where(F.col("purchase_days") >= min_days))
+    return cycles.withColumn("next_due", F.date_add("last_purchase", F.ceil("median_gap").cast("int")))
+
+
+def repurchase_cycles_job(spark, tables_dir: str) -> DataFrame:
+    """Repurchase cycle of every consumer and product."""
+    t = Tables(spark, tables_dir)
+    return repurchase_cycles(t.receipts(), t.items())
+
+
 def chain_switching_job(spark, tables_dir: str) -> DataFrame:
     """Moves of consumers between retail chains."""
     return chain_switching(Tables(spark, tables_dir).receipts())

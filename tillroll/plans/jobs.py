@@ -8,13 +8,16 @@ calls. It writes the report to a folder named after the report inside
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans import reports
 from tillroll.plans.base import DEFAULT_AS_OF, DEFAULT_MONTHS, Tables
 from tillroll.session import work_dir
-from tillroll.sources import write_report
+from tillroll.sources import fs, write_report
 from tillroll.sources.tables import CSV_NULL
 
 #: Sort columns of each report, and whether they ascend.
@@ -63,6 +66,34 @@ def run_report(spark: SparkSession, tables_dir: str, output_dir: str,
     return write_report(df, os.path.join(output_dir, report), output_format)
 
 
+def run_all_reports(spark: SparkSession, input_paths: dict[str, str], output_dir: str,
+                    output_format: str = "json", num_months: int = DEFAULT_MONTHS, as_of: str | None = None,
+                    input_format: str = "csv", input_options: dict[str, str] | None = None) -> DataFrame:
+    """Write all reports from the files of ``receipts`` and ``receipt_items`` and return a control sheet.
+
+    The files are parsed once, into typed tables in the shared work folder, from which every
+    report reads only its columns. All reports cover the months before the same
+    ``as_of`` (default: now), each in its own folder below ``output_dir``; an existing folder
+    is an error. The control sheet counts what was written: ``report``,
+    ``rows`` and ``total``, the sum of the report's amounts or counts.
+    """
+    as_of = as_of or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    for report in REPORT_ORDER:
+        if fs.exists(spark, os.path.join(output_dir, report)):
+            raise FileExistsError(os.path.join(output_dir, report))
+    raw, typed = Tables(spark, "", input_format, input_paths, input_options), work_dir(spark, "typed")
+    raw.receipts().write.parquet(f"{typed}/receipts")
+    raw.items().write.parquet(f"{typed}/receipt_items")
+    sheets = []
+    for report in REPORT_ORDER:
+        out = run_report(spark, typed, output_dir, report, output_format, num_months, as_of)
+        schema = build_report(Tables(spark, typed), report, as_of, num_months).schema
+        amount = "daily_total" if "daily_total" in schema.names else "count"
+        sheets.append(read_report(spark, out, schema, output_format).agg(
+            F.lit(report).alias("report"), F.count(F.lit(1)).alias("rows"), F.sum(amount).cast("double").alias("total")))
+    return reduce(DataFrame.unionByName, sheets)
+
+
 def read_report(spark: SparkSession, path: str, schema, output_format: str = "json") -> DataFrame:
     """Read a written report folder back with the report's schema.
 
