@@ -88,7 +88,7 @@ def scan(vectors: ColumnBlocks, query: np.ndarray, k: int, looseness: float) ->
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, lists: int = 16,
-                       probes: int = 12, list_rows: int = 20_000, max_sample: int = 20_000,
+                       probes: int = 12, list_rows: int = 20_000, list_queries: int = 20_000, max_sample: int = 20_000,
                        block: int = 16, looseness: float = 2.1) -> DataFrame:
     """The ``k`` nearest other rows of each query row, by cosine in double precision.
 
@@ -97,7 +97,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, lists:
     take no part, and other columns are ignored. Centres are fitted on a
     sample of about ``max_sample`` rows; every row is indexed. Each query
     visits ``probes`` of the ``lists``; a list is scanned in parts of about
-    ``list_rows`` rows, so copies of one vector never meet in a single task.
+    ``list_rows`` rows for about ``list_queries`` queries at a time, so neither many
+    copies of one vector nor many queries meet in a single task.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, nearest
     first, equal scores by ``vec_id``; fewer rows where fewer exist, none for
     an empty table.
@@ -115,22 +116,28 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, lists:
     sample = unit_rows(np.stack(sample.sort_values("vec_id").embedding.to_numpy()))
     centres = fit_centres(sample, lists)
     rotation, probes = random_rotation(sample.shape[1]), min(probes, len(centres))
-    parts = max(1, -(-valid.count() // (len(centres) * list_rows)) * 2)
+    size = valid.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_query").alias("queries")).first()
+    parts = max(1, -(-size.rows // (len(centres) * list_rows)) * 2)
+    blocks = max(1, -(-size.queries * probes // (len(centres) * list_queries)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row for its own list, and for a query one for every part of the lists it visits."""
+        """A row for every block of queries of its own list, and for a query one for every part of the lists it visits."""
         for batch in batches:
             if batch.empty:
                 continue
             near = np.argsort(-(unit_rows(np.stack(batch.embedding)) @ centres.T), axis=1, kind="stable")
-            yield pd.DataFrame({"vec_id": batch.vec_id, "embedding": batch.embedding,
-                                "list": near[:, 0] * parts + batch.vec_id % parts, "asks": False})
+            part = near[:, 0] * parts + batch.vec_id % parts
+            for block_number in range(blocks):
+                yield pd.DataFrame({"vec_id": batch.vec_id, "embedding": batch.embedding,
+                                    "list": part * blocks + block_number, "asks": False})
             asking = batch[batch.is_query.to_numpy(bool)]
             visits = near[batch.is_query.to_numpy(bool), :probes]
+            own_block = pd.util.hash_array(asking.vec_id.to_numpy()) % np.uint64(blocks)  # ids may share a divisor
             for probe in range(visits.shape[1]):
                 for part in range(parts):
                     yield pd.DataFrame({"vec_id": asking.vec_id, "embedding": asking.embedding,
-                                        "list": visits[:, probe] * parts + part, "asks": True})
+                                        "list": (visits[:, probe] * parts + part) * blocks + own_block.astype(int),
+                                        "asks": True})
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         rows, asking = group[~group.asks].sort_values("vec_id"), group[group.asks]
