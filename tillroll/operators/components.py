@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint_root, shuffle_partitions
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
 
     Persisting first lets the checkpoint write reuse the rows of the job
@@ -48,7 +48,7 @@ def _follow(parents: DataFrame) -> DataFrame:
     """Replace each parent by the end of its chain; ends are nodes without a row of their own."""
     while True:
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("_next"))
-        parents = _materialize(parents.join(above, "parent", "left")
+        parents = materialize(parents.join(above, "parent", "left")
                                .select("node", F.coalesce("_next", "parent").alias("parent"),
                                        F.col("_next").isNotNull().alias("_moved")))
         moved = not parents.where("_moved").isEmpty()
@@ -59,7 +59,7 @@ def _follow(parents: DataFrame) -> DataFrame:
 
 def _label_components(edges: DataFrame, nodes: DataFrame | None) -> DataFrame:
     checkpoint_root(edges.sparkSession)
-    graph = _materialize(
+    graph = materialize(
         edges.where("src <> dst")
         .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct())
     labels = graph.select(F.explode(F.array("low", "high")).alias("node"))
@@ -72,11 +72,11 @@ def _label_components(edges: DataFrame, nodes: DataFrame | None) -> DataFrame:
             step = parents.select(F.col("node").alias(column), F.col("parent").alias("_to"))
             graph = (graph.join(step, column, "left")
                      .withColumn(column, F.coalesce("_to", column)).drop("_to"))
-        graph = _materialize(
+        graph = materialize(
             graph.where("low <> high")
             .select(F.greatest("low", "high").alias("high"), F.least("low", "high").alias("low"))
             .distinct())
         step = parents.select(F.col("node").alias("component"), F.col("parent").alias("_to"))
-        labels = _materialize(labels.join(step, "component", "left")
+        labels = materialize(labels.join(step, "component", "left")
                               .select("node", F.coalesce("_to", "component").alias("component")))
     return labels

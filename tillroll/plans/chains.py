@@ -1,4 +1,4 @@
-"""Retail chains: market shares, and spend that may be released to partners."""
+"""Retail chains: market shares, price levels, and spend that may be released to partners."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start
-from tillroll.plans.base import Tables, with_keys
+from tillroll.operators.two_way import group_effects
+from tillroll.plans.base import DEFAULT_AS_OF, DEFAULT_MONTHS, Tables, in_window, with_keys
 from tillroll.plans.consumers import chain_name
 from tillroll.plans.receipts import latest_receipts
 from tillroll.sources import stored_table
@@ -66,6 +67,34 @@ def withheld_spend(spend: DataFrame, released: DataFrame) -> DataFrame:
     return signed.groupBy("month").agg(F.sum("spend").cast("decimal(28,2)").alias("withheld"))
 
 
+def chain_unit_prices(receipts: DataFrame, items: DataFrame, as_of: str = DEFAULT_AS_OF,
+                      num_months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Average price per unit of every barcode at every chain in the last ``num_months`` months."""
+    visits = (with_keys(receipts).where(in_window(as_of, num_months))
+              .select("receipt_id", chain_name().alias("chain")).where(F.col("chain").isNotNull()).distinct())
+    sold = (items.where(F.col("barcode").isNotNull() & (F.col("final_price") > 0)
+                        & (F.col("quantity") > 0) & (F.col("quantity") < float("inf")))
+            .select(F.col("rewards_receipt_id").alias("receipt_id"), "barcode", "final_price", "quantity"))
+    return (visits.join(sold, "receipt_id").groupBy("chain", "barcode")
+            .agg((F.sum("final_price").cast("double") / F.sum("quantity")).alias("unit_price")))
+
+
+def chain_price_levels(prices: DataFrame) -> DataFrame:
+    """How expensive each chain is for the same products, from ``chain_unit_prices``.
+
+    The logarithm of a price is taken as the chain's level plus the product's,
+    fitted to all prices at once, so chains that share few products are compared
+    through others. ``market`` names the chains that can be compared by the
+    smallest of them; 1 is the average level of a market.
+    """
+    prices = stored_table(prices, "chain-prices")
+    effects = group_effects(prices.select(F.col("chain").alias("group"), F.col("barcode").alias("item"),
+                                          F.log("unit_price").alias("value")))
+    products = prices.groupBy("chain").agg(F.count(F.lit(1)).alias("products"))
+    return (effects.withColumnRenamed("group", "chain").join(products, "chain")
+            .select("chain", F.col("network").alias("market"), "products", F.exp("effect").alias("price_level")))
+
+
 def chain_market_share_by_month_job(spark, tables_dir: str) -> DataFrame:
     """Monthly market share of every chain."""
     return chain_market_share_by_month(Tables(spark, tables_dir).receipts())
@@ -78,3 +107,9 @@ def release_partner_spend_job(spark, tables_dir: str) -> DataFrame:
     released = stored_table(releasable_spend(spend), "partner-spend")
     stored_table(withheld_spend(spend, released), "partner-spend-withheld")
     return released
+
+
+def chain_price_levels_job(spark, tables_dir: str) -> DataFrame:
+    """Price level of every chain over the last twelve months."""
+    t = Tables(spark, tables_dir)
+    return chain_price_levels(chain_unit_prices(t.receipts(), t.items()))
