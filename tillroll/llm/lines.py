@@ -12,7 +12,7 @@ looked up. The first copy in order of ``doc_id`` and line stays, the others go.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import work_dir
@@ -31,34 +31,45 @@ def _unspaced_words(line: str) -> Column:
     return F.floor((F.octet_length(line) - F.length(line)) / 4)
 
 
-def _shortest_runs(rows: DataFrame, min_words: int) -> DataFrame:
+def _shortest_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id``, ``start``, ``length`` and ``name`` of the shortest runs of ``min_words`` words.
 
     There is one from each line onwards and one from each line backwards,
     where the document has enough words on that side. Every line has a word,
-    so a run has at most ``min_words`` lines.
+    so a run has at most ``min_words`` lines. Runs never leave their document, so they are
+    named where its text lies; only names are shuffled.
     """
-    order = Window.partitionBy("doc_id").orderBy("line")
-    rows = rows.withColumn("total", F.sum("words").over(order)).withColumn("run1", _name("id"))
+    # More words than needed make no difference, so counting stops there.
+    counted = lambda line: F.greatest(F.size(F.split(line, r"\s+", min_words)).cast("long"), _unspaced_words(line))
+    rows = (docs.select("doc_id", F.filter(F.transform(F.split("text", "\n"), _trimmed), lambda line: line != "")
+                        .alias("lines")).where(F.size("lines") > 0)
+            .select("doc_id", F.transform("lines", counted).alias("words"), F.transform("lines", lambda line: _name(line)).alias("run1")))
     width = 1
     while 2 * width <= min_words:
-        ahead = F.lead(f"run{width}", width).over(order)
-        rows = rows.withColumn(f"run{2 * width}", F.when(ahead.isNotNull(), _name(f"run{width}", ahead)))
+        ahead = lambda i: F.get(f"run{width}", i + width)
+        rows = rows.withColumn(f"run{2 * width}", F.transform(
+            f"run{width}", lambda run, i: F.when(ahead(i).isNotNull(), _name(run, ahead(i)))))
         width *= 2
-    onwards, backwards = F.lit(None), F.lit(None)
-    for length in range(min_words, 0, -1):
-        half = 1 << (length.bit_length() - 1)
-        at = lambda column, step: F.lead(column, step).over(order) if step else F.col(column)
-        run = lambda first: F.struct((F.col("line") + first).alias("start"), F.lit(length).alias("length"),
-                                     _name(F.lit(length), at(f"run{half}", first),
-                                           at(f"run{half}", first + length - half)).alias("name"))
-        after = at("total", length - 1) - F.col("total") + F.col("words")
-        before = F.col("total") - at("total", 1 - length) + at("words", 1 - length)
-        onwards = F.when(after >= min_words, run(0)).otherwise(onwards)
-        backwards = F.when(before >= min_words, run(1 - length)).otherwise(backwards)
-    runs = F.array_distinct(F.array_compact(F.array(onwards, backwards)))
-    return (rows.select("doc_id", runs.alias("runs"))
-            .select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*"))
+
+    def shortest(at: Column, step: int) -> Column:
+        """The shortest run of enough words that starts (``step`` 1) or ends (-1) at line ``at``."""
+        words, found = F.lit(0), []
+        for length in range(1, min_words + 1):
+            half = 1 << (length.bit_length() - 1)
+            start = at if step == 1 else at - (length - 1)
+            words = words + F.get("words", at + step * (length - 1))  # null beyond the text
+            found.append((words >= min_words, F.struct(
+                (start + 1).alias("start"), F.lit(length).alias("length"),
+                _name(F.lit(length), F.get(f"run{half}", start), F.get(f"run{half}", start + length - half)).alias("name"))))
+        choice = F.when(*found[0])
+        for enough, run in found[1:]:
+            choice = choice.when(enough, run)
+        return choice
+
+    runs = F.transform("words", lambda words, i: F.when(words >= min_words, F.array(shortest(i, 1)))
+                       .otherwise(F.array(shortest(i, 1), shortest(i, -1))))
+    return (rows.select("doc_id", F.explode(F.array_distinct(F.array_compact(F.flatten(runs)))).alias("run"))
+            .select("doc_id", "run.*"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
@@ -73,14 +84,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "lines")
-    rows = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-            .select("doc_id", "position", _trimmed(F.col("line")).alias("line")).where("line <> ''")
-            .select("doc_id", "position", _name("line").alias("id"),
-                    # More words than needed make no difference, so counting stops there.
-                    F.greatest(F.size(F.split("line", r"\s+", min_words)), _unspaced_words("line")).cast("long")
-                    .alias("words"))
-            .withColumn("line", F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))))
-    _shortest_runs(rows, min_words).write.parquet(f"{folder}/runs")
+    _shortest_runs(docs, min_words).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
     place = F.struct("doc_id", "start")
     repeated = (runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
