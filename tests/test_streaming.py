@@ -166,3 +166,15 @@ def test_top_stores_per_day_from_live_totals(spark, scratch_dir):
         rows.sort(key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
         expected += [(day, i + 1, s, t, n) for i, (s, t, n) in enumerate(rows[:3])]
     assert normalized(top) == normalized(expected)
+
+
+def test_hourly_figures_over_several_batches(spark, scratch_dir):
+    receipts = Tables(spark, tables_dir("sf0.001")).receipts()
+    landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
+    _land(receipts, "receipt_scanned_at", landing, 3)
+    run_until_caught_up(jobs.stream_hourly_receipt_counts(spark, landing, out, ck, max_files_per_trigger=1))
+    hour = F.date_trunc("hour", "purchase_time")
+    expected = (with_keys(receipts).where(F.col("purchase_time").isNotNull() & ~is_late())
+                .groupBy(hour, hour + F.expr("interval 1 hour"))
+                .agg(F.count(F.lit(1)), F.sum("receipt_total").cast("double"), F.countDistinct("store_id")))
+    assert normalized(rows_of(jobs.read_hourly_receipt_counts(spark, out))) == normalized(rows_of(expected))

@@ -197,6 +197,7 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("receipts", T.LongType()), T.StructField("total", T.DoubleType()),
     T.StructField("stores", T.LongType())])
+_STORE_HOURS_SCHEMA = "window_start timestamp, window_end timestamp, store_id string, receipts long, spend decimal(28,2)"
 
 
 def stream_hourly_receipt_counts(spark: SparkSession, landing_dir: str, output_dir: str,
@@ -205,28 +206,30 @@ def stream_hourly_receipt_counts(spark: SparkSession, landing_dir: str, output_d
                               state_partitions: int | None = None) -> list[StreamingQuery]:
     """Receipts, spend and distinct stores per UTC purchase hour, late uploads left out.
 
-    The set of store keys seen in each hour is kept in the aggregation
-    state (at most one entry per store), giving an exact distinct count.
+    State and output hold one row per hour and store, so an hour with very
+    many stores is spread over all tasks; reading adds them up.
     """
     uploads = receipt_uploads(spark, landing_dir, max_files_per_trigger)
-    agg = _counted(uploads).groupBy(F.window("purchase_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("receipts"), F.sum("receipt_total").alias("_sum"),
-        F.collect_set("store_id").alias("_stores"))
+    agg = _counted(uploads).groupBy(F.window("purchase_time", "1 hour").alias("w"), "store_id").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("receipt_total").alias("spend"))
 
     def finish(b):
         return b.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "receipts", F.col("_sum").cast("double").alias("total"),
-                        F.size("_stores").cast("long").alias("stores"))
+                        "store_id", "receipts", "spend")
 
     table = VersionedTable(spark, output_dir)
     return [start_query(spark, agg.writeStream.outputMode("update").foreachBatch(
-        upsert_by_batch(spark, table, "hourly", ["window_start"], finish)),
+        upsert_by_batch(spark, table, "hourly", ["window_start", "store_id"], finish)),
         checkpoint_dir, "hourly", available_now, state_partitions)]
 
 
 def read_hourly_receipt_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_upserts(spark, VersionedTable(spark, output_dir), "hourly", ["window_start"],
-                        HOURLY_SCHEMA)
+    """The latest published figures of every hour."""
+    stores = read_upserts(spark, VersionedTable(spark, output_dir), "hourly", ["window_start", "store_id"],
+                          T.StructType.fromDDL(_STORE_HOURS_SCHEMA))
+    return stores.groupBy("window_start", "window_end").agg(
+        F.sum("receipts").alias("receipts"), F.sum("spend").cast("double").alias("total"),
+        F.count("store_id").alias("stores"))
 
 
 # First upload of every receipt id --------------------------------------------------
