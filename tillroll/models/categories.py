@@ -89,13 +89,13 @@ def predict_item_category(items: DataFrame, model_path: str | None = None) -> tu
 
     Returns one row per line without a category (and with a description)
     and per held-out labelled line, repeats kept, with ``predicted_leaf``
-    one of the training leaves. The model is saved to ``model_path`` when
-    given.
+    one of the training leaves. The model is saved to ``model_path``, a
+    new folder, when given.
     """
     labelled = labelled_lines(items).checkpoint()
     model = train_leaf_model(labelled)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     targets = (items.where(F.col("category").isNull() & F.col("description").isNotNull())
                .select("rewards_receipt_id", "item_index", "description",
                        F.lit(None).cast("string").alias("label_text_true"),
