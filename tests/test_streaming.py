@@ -11,6 +11,7 @@ from tests.util import normalized, rows_of
 from tillroll.plans.base import Tables, with_keys
 from tillroll.plans.changes import apply_receipt_changes
 from tillroll.plans.receipts import latest_receipts
+from tillroll.sources import RECEIPTS_SCHEMA
 from tillroll.streaming import jobs
 from tillroll.streaming.sinks import run_until_caught_up
 from tillroll.streaming.sources import is_late
@@ -66,6 +67,26 @@ def test_dedupe_emits_each_id_once_across_batches(spark, scratch_dir):
     assert all(first[i][10] == earliest[i] for i in first)
 
 
+def test_dedupe_keeps_ids_in_spark_state_and_copes_with_missing_times(spark, scratch_dir):
+    landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
+    at = datetime.datetime(2026, 5, 1)
+
+    def land_and_run(*rows):
+        df = spark.createDataFrame(rows, "receipt_id string, store_name string, receipt_scanned_at timestamp")
+        (df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                     for f in RECEIPTS_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(landing))
+        [query] = jobs.stream_dedupe_receipts(spark, landing, out, ck)
+        run_until_caught_up([query])
+        assert {o["operatorName"] for p in query.recentProgress for o in p["stateOperators"]} == {"dedupe"}
+
+    # Made-up uploads: ties, missing upload times and a missing id, then rescans of known ids.
+    land_and_run(("a", "X", at), ("a", "Y", at), ("a", "Z", at + datetime.timedelta(1)), ("a", "Z", None),
+                 ("b", "X", None), ("b", None, None), (None, "N", at))
+    land_and_run(("a", "Z", at), ("b", "Z", at), ("c", "X", at), ("c", "X", at), (None, "Z", at))
+    got = jobs.read_deduped_receipts(spark, out).select("receipt_id", "store_name", "receipt_scanned_at")
+    assert normalized(rows_of(got)) == normalized([("a", "Y", at), ("b", "X", None), (None, "N", at), ("c", "X", at)])
+
+
 def test_change_stream_older_change_arriving_late_does_not_win(spark, scratch_dir):
     t = Tables(spark, tables_dir("sf0.001"))
     landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))

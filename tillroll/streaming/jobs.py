@@ -18,17 +18,15 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions import device_name, has_any, leaf_category
 from tillroll.operators import dense_top_per_group
 from tillroll.plans.changes import current_receipts, last_changes
-from tillroll.session import ship_to_workers, shuffle_partitions
+from tillroll.session import shuffle_partitions
 from tillroll.sources import CHANGES_SCHEMA, RECEIPTS_SCHEMA
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming import sinks
@@ -234,52 +232,39 @@ def read_hourly_receipt_counts(spark: SparkSession, output_dir: str) -> DataFram
 
 # First upload of every receipt id --------------------------------------------------
 
-_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _row_key(row):
-    """Whole-row ordering key: NULL below any value, text by code point."""
-    return tuple((False, 0) if v is None or (not isinstance(v, str) and pd.isna(v)) else (True, v)
-                 for v in row)
-
-
-def _first_upload(key, batches, state):
-    """Emit the first upload of a receipt id once; later uploads are swallowed."""
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        earliest = rows[rows["receipt_scanned_at"] == rows["receipt_scanned_at"].min()]
-        records = earliest.astype(object).where(earliest.notna(), None).to_records(index=False)
-        best = max((tuple(r) for r in records), key=_row_key)
-        rows = pd.DataFrame([best], columns=rows.columns)
-    state.update((True,))
-    yield rows
-
-
 def stream_dedupe_receipts(spark: SparkSession, landing_dir: str, output_dir: str,
                            checkpoint_dir: str, available_now: bool = True,
                            max_files_per_trigger: int | None = 1000,
                            state_partitions: int | None = None) -> list[StreamingQuery]:
-    """Append each receipt id once, at its first upload, to ``<output>/receipts``.
+    """Append each receipt id once, at its first upload, to table ``<output>/receipts``.
 
-    Seen ids live in the streaming state (one flag per id) in the
+    Seen ids live in the streaming deduplication state (ids only) in the
     checkpoint. Within a micro-batch the row with the smallest upload time
-    wins, ties to the greatest whole row.
+    wins, ties to the greatest whole row. Each batch appends its rows as one
+    delta, which a replay after a restart writes again.
     """
-    ship_to_workers(spark)
-    uploads = receipt_uploads(spark, landing_dir, max_files_per_trigger).select(
-        *[f.name for f in RECEIPTS_SCHEMA.fields])
-    first = uploads.groupBy("receipt_id").applyInPandasWithState(
-        _first_upload, RECEIPTS_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return [start_query(spark, first.writeStream.format("parquet").outputMode("append")
-                   .option("path", os.path.join(output_dir, "receipts")),
-                   checkpoint_dir, "first_uploads", available_now, state_partitions)]
+    columns = [f.name for f in RECEIPTS_SCHEMA.fields]
+    uploads = receipt_uploads(spark, landing_dir, max_files_per_trigger).select(*columns)
+    # The state passes an id only in the batch that brings it first, next to all uploads of that batch.
+    unseen = uploads.select("receipt_id").dropDuplicates(["receipt_id"]).withColumn("unseen", F.lit(True))
+    marked = uploads.unionByName(unseen, allowMissingColumns=True)
+    table = VersionedTable(spark, output_dir)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        upload = F.struct((-F.unix_micros("receipt_scanned_at")).alias("earliest"), *columns)
+        first = (batch.groupBy("receipt_id")
+                 .agg(F.max("unseen").alias("unseen"), F.max(F.when(F.col("unseen").isNull(), upload)).alias("upload"))
+                 .where("unseen").select(*[F.col(f"upload.{c}") for c in columns]))
+        table.write_delta("receipts", first, batch_id)
+
+    return [start_query(spark, marked.writeStream.foreachBatch(append), checkpoint_dir, "first_uploads",
+                   available_now, state_partitions)]
 
 
 def read_deduped_receipts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(RECEIPTS_SCHEMA).parquet(os.path.join(output_dir, "receipts"))
+    """The first upload of every receipt id so far."""
+    _, rows = VersionedTable(spark, output_dir).parts("receipts")
+    return spark.createDataFrame([], RECEIPTS_SCHEMA) if rows is None else rows.drop("batch")
 
 
 # Corrections applied to stored receipts --------------------------------------------
