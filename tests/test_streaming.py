@@ -87,6 +87,22 @@ def test_dedupe_keeps_ids_in_spark_state_and_copes_with_missing_times(spark, scr
     assert normalized(rows_of(got)) == normalized([("a", "Y", at), ("b", "X", None), (None, "N", at), ("c", "X", at)])
 
 
+def test_category_counts_do_not_shuffle_stored_lines_in_each_batch(spark, scratch_dir, capsys):
+    t = Tables(spark, tables_dir("odd"))
+    landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))
+    _land(t.receipts(), "receipt_scanned_at", landing, 2)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        [query] = jobs.stream_category_counts_by_store(spark, landing, t.items(), out, ck, max_files_per_trigger=1)
+        run_until_caught_up([query])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    query.explain()
+    stored = capsys.readouterr().out.split("SortMergeJoin")[1].split(" Sort [")[-1]
+    assert "Bucketed: true" in stored and "Exchange" not in stored
+
+
 def test_change_stream_older_change_arriving_late_does_not_win(spark, scratch_dir):
     t = Tables(spark, tables_dir("sf0.001"))
     landing, out, ck = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ck"))

@@ -16,6 +16,7 @@ published result itself.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions import device_name, has_any, leaf_category
 from tillroll.operators import dense_top_per_group
 from tillroll.plans.changes import current_receipts, last_changes
-from tillroll.session import shuffle_partitions
+from tillroll.session import shuffle_partitions, work_dir
 from tillroll.sources import CHANGES_SCHEMA, RECEIPTS_SCHEMA
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming import sinks
@@ -126,6 +127,21 @@ CATEGORY_COUNTS_SCHEMA = T.StructType([
     T.StructField("purchase_date", T.DateType()), T.StructField("count", T.LongType())])
 
 
+#: Rows of a bucket, few enough to be sorted in memory.
+BUCKET_ROWS = 1_000_000
+
+
+def _bucketed(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """Store ``df``, of at most ``rows`` rows, in a new folder in buckets by ``key``; joins by ``key`` read it unshuffled."""
+    spark = df.sparkSession
+    folder = work_dir(spark, "buckets")
+    name = os.path.basename(folder).replace("-", "_")
+    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(rows / BUCKET_ROWS))
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+     .option("path", folder).saveAsTable(name))
+    return spark.table(name)
+
+
 def stream_category_counts_by_store(spark: SparkSession, landing_dir: str, items: DataFrame,
                                     output_dir: str, checkpoint_dir: str,
                                     available_now: bool = True,
@@ -134,7 +150,8 @@ def stream_category_counts_by_store(spark: SparkSession, landing_dir: str, items
     """Count lines per store, leaf and day as uploads arrive, joined to stored lines.
 
     Counted uploads are on time, readable and carry an address or phone.
-    Each micro-batch joins its uploads to the stored ``items`` table.
+    The lines of ``items`` are stored in buckets by receipt id at the start,
+    so the join of a micro-batch shuffles its uploads only.
     """
     uploads = receipt_uploads(spark, landing_dir, max_files_per_trigger)
     heads = (_counted(uploads).where(has_any("store_address", "store_phone"))
@@ -143,7 +160,7 @@ def stream_category_counts_by_store(spark: SparkSession, landing_dir: str, items
              .select(F.col("rewards_receipt_id").alias("receipt_id"),
                      leaf_category("category").alias("last_elm"))
              .where(F.col("last_elm").isNotNull()))
-    agg = (heads.join(lines, "receipt_id")
+    agg = (heads.join(_bucketed(lines, "receipt_id", items.count()), "receipt_id")
            .groupBy("store_id", "last_elm", "purchase_date").agg(F.count(F.lit(1)).alias("count")))
     table = VersionedTable(spark, output_dir)
     return [start_query(spark, agg.writeStream.outputMode("update").foreachBatch(
