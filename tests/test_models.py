@@ -112,3 +112,17 @@ def test_recommendations_follow_departments_and_run_out(spark, scratch_dir):
     assert found[found.user_id == "all"].barcode.tolist() == ["t3"]
     for user, own in found[found.user_id != "all"].groupby("user_id"):
         assert own["rank"].tolist() == list(range(1, 7)) and set(own.barcode.str[0]) == {user[0]}
+
+
+def test_only_purchases_are_shuffled_to_find_candidates(spark):
+    pairs = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x")], "user_id string, barcode string")
+    products = spark.createDataFrame([("x", 1), ("y", 2), ("z", 3), ("w", 4)], "barcode string, place long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        found = recommendations.new_candidates(pairs, products, 1)
+        assert sorted((r.user_id, r.barcode) for r in found.collect()) == [("a", "z"), ("b", "y")]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" not in plan.split("Generate explode")[0]
