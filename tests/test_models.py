@@ -126,3 +126,10 @@ def test_only_purchases_are_shuffled_to_find_candidates(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "Exchange hashpartitioning" not in plan.split("Generate explode")[0]
+
+
+def test_trigrams_pad_a_description_once(spark):
+    lines = spark.createDataFrame([("AB",), ("",), (None,)], "description string")
+    found = lines.select(categories.description_trigrams().alias("trigrams"))
+    assert [r.trigrams for r in found.collect()] == [["  a", " ab", "ab ", "b  "], ["   ", "   "], None]
+    assert found._jdf.queryExecution().analyzed().toString().count("lower(") == 1

@@ -39,8 +39,10 @@ def _held_out() -> F.Column:
 
 def description_trigrams(description: str = "description") -> F.Column:
     """Character trigrams of the lower-cased, space-padded description (all of it)."""
-    text = F.concat(F.lit("  "), F.lower(F.col(description)), F.lit("  "))
-    return F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda i: F.substring(text, i, 3))
+    padded = F.concat(F.lit("  "), F.lower(F.col(description)), F.lit("  "))
+    # Bound to a name by the outer transform; otherwise the text would be padded again for every trigram.
+    return F.flatten(F.transform(F.array(padded), lambda text: F.transform(
+        F.sequence(F.lit(1), F.length(text) - 2), lambda i: F.substring(text, i, 3))))
 
 
 def labelled_lines(items: DataFrame) -> DataFrame:
