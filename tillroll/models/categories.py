@@ -64,17 +64,22 @@ def leaf_spellings(labelled: DataFrame) -> DataFrame:
 
 
 def train_leaf_model(labelled: DataFrame, smoothing: float = 0.1) -> PipelineModel:
-    """Fit trigram TF-IDF and naive Bayes on the lines not held out."""
+    """Fit trigram TF-IDF and naive Bayes on the lines not held out.
+
+    The hashed trigrams are stored, as both the weights and the classifier read them.
+    """
+    spark = labelled.sparkSession
+    hashing = HashingTF(inputCol="trigrams", outputCol="tf", numFeatures=TRIGRAM_FEATURES)
+    folder = work_dir(spark, "leaf-trigrams")
     train = labelled.where(~F.col("held_out")).withColumn("trigrams", description_trigrams())
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip")
-    pipeline = Pipeline(stages=[
-        indexer,
-        HashingTF(inputCol="trigrams", outputCol="tf", numFeatures=TRIGRAM_FEATURES),
+    hashing.transform(train).select("label_text", "tf").write.parquet(folder)
+    indexer, weights, classifier = Pipeline(stages=[
+        StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
                    modelType="multinomial"),
-    ])
-    return pipeline.fit(train)
+    ]).fit(spark.read.parquet(folder)).stages
+    return PipelineModel([indexer, hashing, weights, classifier])
 
 
 def predict_leaves(model: PipelineModel, lines: DataFrame) -> DataFrame:
