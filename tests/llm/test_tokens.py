@@ -1,5 +1,6 @@
 import hashlib
 import io
+import random
 import zlib
 
 import numpy as np
@@ -107,3 +108,39 @@ def test_word_memory_stays_within_its_bound():
         assert ("often" in new) == (i == 0)
         memory.keep(dict.fromkeys(new, b"ids"))
         assert batch <= memory.recent.keys() and len(memory.recent) + len(memory._older) < 500
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_known_words_are_not_encoded_again_beside_marks_and_line_breaks(name):
+    encoder, encoded = tokens.WordEncoder(tokenizer_path(name)), []
+    known = ["été", "Rain", "snow"]  # made up, as is the text below
+    marks = [".", ",", "!!"]
+    list(encoder.encode(["x " + " ".join([*known, *(k + m for k in known for m in marks)])
+                         + "".join(f"\n\n{k}" for k in known)]))
+
+    class Recorder:
+        def __init__(self, tokenizer):
+            self._tokenizer = tokenizer
+
+        def encode(self, text, **options):
+            encoded.extend([text] if isinstance(text, str) else text)
+            return self._tokenizer.encode(text, **options)
+
+    library, encoder._tokenizer = encoder._tokenizer, Recorder(encoder._tokenizer)
+    text = "x " + " ".join(f"{a}{m}{gap}{b}" for a in known for b in known for m in marks for gap in ("\n", "\n\n"))
+    ids = np.frombuffer(next(encoder.encode([text])), "<u4").tolist()
+    assert ids == library.encode(text, add_special_tokens=False).ids
+    assert encoded == ["x"]  # only the first word, which has no space before it
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_give_the_ids_of_the_whole_text(name):
+    parts = ["a", "Été", "İ", "DŽ", "e\u0301", "가", "1", "½", "'s", "'", ".", ",", "!!", "</s>", "\x1c", "\u3000",
+             "\t", "\r\n", "\n", "\n\n", "\n\n\n", " ", " ", " ", " ", "  "]
+    draw = random.Random(0)
+    texts = ["", " ", "\n", *("".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(3000))]
+    found = list(tokens.WordEncoder(tokenizer_path(name)).encode(texts))
+    library = Tokenizer.from_file(tokenizer_path(name))
+    library.encode_special_tokens = True
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        library.encode(text, add_special_tokens=False).ids for text in texts]
