@@ -1,6 +1,7 @@
 import hashlib
 import io
 import random
+import shutil
 import zlib
 
 import numpy as np
@@ -42,6 +43,18 @@ def test_packing_places_every_token_once_with_little_padding(spark):
     assert sum(map(len, whole.ids)) == total and len(whole) == sequences
 
 
+def test_packing_with_ids_leaves_no_words_in_the_workers(spark, scratch_dir):
+    path = shutil.copy(tokenizer_path("byte_bpe_50k.json"), scratch_dir)  # no other test has used this encoder
+    packing.pack_documents(documents(spark, TEXTS), path, end_id=1, with_ids=True).collect()
+
+    def remembered(batches):
+        for batch in batches:
+            known = tokens.word_encoder(path)._known
+            yield batch.assign(id=len(known.recent) + len(known._older))
+
+    assert {row.id for row in spark.range(0, 16, 1, 16).mapInPandas(remembered, "id long").collect()} == {0}
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(0).integers(1, 101, 500)
     bins, offsets = packing.first_fit_decreasing(lengths, 100)
